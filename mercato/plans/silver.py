@@ -294,3 +294,8 @@ SILVER_SQL = {
     "payments": SILVER_PAYMENTS_SQL,
     "reviews": SILVER_REVIEWS_SQL,
 }
+
+
+def silver_ctes_for(*names: str) -> dict[str, str]:
+    """CTEs ``silver_<name>`` for reference queries over silver tables."""
+    return {f"silver_{n}": SILVER_SQL[n] for n in names}
