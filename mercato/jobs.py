@@ -367,3 +367,69 @@ def zip_city_conflicts(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 def customers_without_geolocation(spark: SparkSession, bronze_dir: str) -> DataFrame:
     return P.customers_without_geolocation(lake_for(spark, bronze_dir).gold("dim_customers"))
+
+
+# File order, publishing and the end-to-end refresh.
+
+def late_arriving_orders(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    from mercato.plans.arrivals import late_arriving_orders as late
+    return late(lake_for(spark, bronze_dir).bronze("orders_info", file_order=True))
+
+
+def _gold_tables(lake: Lake) -> dict[str, DataFrame]:
+    return {n: lake.gold(n) for n in GOLD_TABLES}
+
+
+def export_gold_csv(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    from mercato.plans.publish import export_csv
+    lake = lake_for(spark, bronze_dir)
+    return export_csv(_gold_tables(lake), f"{lake.run_dir}/export/csv")
+
+
+def csv_round_trip_bronze(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    from mercato.plans.publish import csv_round_trip
+    lake = lake_for(spark, bronze_dir)
+    return csv_round_trip(spark, _raw(lake), f"{lake.run_dir}/round_trip/csv")
+
+
+WAREHOUSE_DATABASE = "mercato_gold"
+
+
+def catalog_warehouse(spark: SparkSession, location: str, database: str = WAREHOUSE_DATABASE):
+    """The session catalog as warehouse: one Parquet-backed table per gold table."""
+    from mercato.plans.publish import CatalogWarehouse
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
+    return CatalogWarehouse(location=location, database=database)
+
+
+def load_gold_warehouse(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    from mercato.plans.publish import load_warehouse
+    lake = lake_for(spark, bronze_dir)
+    report = validation_report(spark, bronze_dir)
+    warehouse = catalog_warehouse(spark, f"{lake.run_dir}/warehouse")
+    return load_warehouse(_gold_tables(lake), warehouse, report, refuse_on_failure=False)
+
+
+def run_medallion_refresh(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    import uuid
+
+    from mercato.plans.pipeline import run_medallion
+    root = f"{shared_work_dir(spark)}/mercato-refresh"
+    run_id = uuid.uuid4().hex
+    warehouse = catalog_warehouse(spark, f"{root}/{run_id}/warehouse")
+    return run_medallion(spark, bronze_dir, root, run_id, warehouse=warehouse)
+
+
+def restart_medallion_after_stop(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """A refresh stopped after the first gold table, then resumed from its markers."""
+    import uuid
+
+    from mercato.plans.pipeline import StoppedEarly, run_medallion
+    root = f"{shared_work_dir(spark)}/mercato-refresh"
+    run_id = uuid.uuid4().hex
+    warehouse = catalog_warehouse(spark, f"{root}/{run_id}/warehouse")
+    try:
+        run_medallion(spark, bronze_dir, root, run_id, warehouse=warehouse, stop_after="gold/dim_customers")
+    except StoppedEarly:
+        pass
+    return run_medallion(spark, bronze_dir, root, run_id, warehouse=warehouse)
