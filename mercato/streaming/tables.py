@@ -1,0 +1,92 @@
+"""Versioned Parquet tables that streaming sinks upsert into.
+
+Each micro-batch writes a new version folder ``v=<batch id>``; readers take the newest
+complete version. A batch that is replayed after a restart finds its version already
+committed and skips it, so upserts are idempotent. Each version is a full rewrite, which
+suits result tables of moderate size; a table format with row-level MERGE would rewrite
+only the files a batch touches.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _version_path(self, version: int) -> str:
+        return f"{self.path}/v={version:020d}"
+
+    def _committed(self, version: int) -> bool:
+        p, fs = _fs(self.spark, f"{self._version_path(version)}/_SUCCESS")
+        return fs.exists(p)
+
+    def latest_version(self) -> int | None:
+        p, fs = _fs(self.spark, self.path)
+        if not fs.exists(p):
+            return None
+        versions = []
+        for st in fs.listStatus(p):
+            name = st.getPath().getName()
+            if name.startswith("v=") and self._committed(int(name[2:])):
+                versions.append(int(name[2:]))
+        return max(versions) if versions else None
+
+    def read(self) -> DataFrame | None:
+        v = self.latest_version()
+        return None if v is None else self.spark.read.parquet(self._version_path(v))
+
+    def commit(self, df: DataFrame, version: int) -> None:
+        if self._committed(version):
+            return
+        df.write.mode("overwrite").parquet(self._version_path(version))
+
+
+def _null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]):
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(right[k])
+        cond = c if cond is None else cond & c
+    return cond
+
+
+def upsert(table: VersionedTable, updates: DataFrame, keys: Sequence[str], version: int,
+           combine: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Merge ``updates`` into ``table`` by ``keys`` (nulls match nulls) as ``version``.
+
+    Without ``combine``, an update row replaces the stored row of its key. With it, stored
+    and update rows of the touched keys are passed together to ``combine``, which returns
+    one row per key."""
+    current = table.read()
+    if current is None:
+        merged = combine(updates) if combine else updates
+    else:
+        touched = updates.select(*keys).distinct()
+        untouched = current.join(touched, _null_safe_keys(current, touched, keys), "left_anti")
+        if combine:
+            old = current.join(touched, _null_safe_keys(current, touched, keys), "left_semi")
+            fresh = combine(old.unionByName(updates))
+        else:
+            fresh = updates
+        merged = untouched.unionByName(fresh.select(*current.columns))
+    table.commit(merged, version)
+    return merged
+
+
+def empty_like(spark: SparkSession, df: DataFrame) -> DataFrame:
+    return spark.createDataFrame([], df.schema)
+
+
+__all__ = ["VersionedTable", "upsert", "empty_like", "F"]
