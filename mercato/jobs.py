@@ -433,3 +433,63 @@ def restart_medallion_after_stop(spark: SparkSession, bronze_dir: str) -> DataFr
     except StoppedEarly:
         pass
     return run_medallion(spark, bronze_dir, root, run_id, warehouse=warehouse)
+
+
+# Sketches, graphs, baskets and models.
+
+def approx_distinct_buyers_by_month(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    from mercato.plans.sketches import approx_distinct_buyers_by_month as f
+    lake = lake_for(spark, bronze_dir)
+    return f(lake.gold("fact_orders"), lake.gold("dim_customers"))
+
+
+def approx_delivery_days_quantiles(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    from mercato.plans.sketches import approx_delivery_days_quantiles as f
+    lake = lake_for(spark, bronze_dir)
+    return f(lake.gold("fact_orders"), lake.gold("dim_customers"))
+
+
+def approx_heavy_hitter_products(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    from mercato.plans.sketches import approx_heavy_hitter_products as f
+    return f(lake_for(spark, bronze_dir).bronze("order_items"))
+
+
+def approx_median_order_value_by_month(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    from mercato.plans.sketches import approx_median_order_value_by_month as f
+    return f(lake_for(spark, bronze_dir).gold("fact_orders"))
+
+
+def seller_customer_components(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    from mercato.plans.graph import seller_components
+    lake = lake_for(spark, bronze_dir)
+    return seller_components(lake.gold("fact_order_items"), lake.gold("dim_customers"))
+
+
+def category_pair_cooccurrence(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    from mercato.plans.baskets import category_pair_cooccurrence as f
+    lake = lake_for(spark, bronze_dir)
+    return f(lake.gold("fact_order_items"), lake.gold("dim_products"))
+
+
+def frequent_category_sets(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    from mercato.plans.baskets import frequent_category_sets as f
+    lake = lake_for(spark, bronze_dir)
+    return f(lake.gold("fact_order_items"), lake.gold("dim_products"))
+
+
+def customer_segments_kmeans(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    from mercato.plans.learning import customer_segments
+    return customer_segments(rfm_values(spark, bronze_dir))
+
+
+def low_review_classifier(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    from mercato.plans.learning import low_review_classifier as f
+    lake = lake_for(spark, bronze_dir)
+    return f(lake.gold("fact_orders"), lake.gold("dim_customers"), lake.gold("fact_order_items"))
+
+
+def delivery_days_regression(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    from mercato.plans.learning import delivery_days_regression as f
+    lake = lake_for(spark, bronze_dir)
+    return f(lake.gold("fact_orders"), lake.gold("dim_customers"), lake.gold("fact_order_items"),
+             lake.gold("dim_sellers"), lake.gold("dim_products"), lake.silver("geolocation"))
