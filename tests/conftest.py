@@ -13,7 +13,7 @@ from tests.oracle import frames_equal, run_duckdb
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
+        raise RuntimeError("TEST_DATA_DIR must name the folder holding sf0.001, sf0.01 and sf0.1")
     return root
 
 
@@ -53,4 +53,10 @@ def tiny() -> str:
     return os.path.join(data_root(), "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def lake(spark, odd):
+    from mercato.plans.lake import Lake
+    return Lake(spark, odd, tempfile.mkdtemp(prefix="mercato-lake-", dir="/tmp"))
+
+
 __all__ = ["frames_equal", "run_duckdb"]
