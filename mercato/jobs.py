@@ -493,3 +493,15 @@ def delivery_days_regression(spark: SparkSession, bronze_dir: str) -> DataFrame:
     lake = lake_for(spark, bronze_dir)
     return f(lake.gold("fact_orders"), lake.gold("dim_customers"), lake.gold("fact_order_items"),
              lake.gold("dim_sellers"), lake.gold("dim_products"), lake.silver("geolocation"))
+
+
+def category_demand_forecast(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    from mercato.plans.learning import category_demand_forecast as f
+    lake = lake_for(spark, bronze_dir)
+    return f(lake.gold("fact_order_items"), lake.gold("dim_products"), lake.gold("fact_orders"))
+
+
+def repeat_purchase_propensity(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    from mercato.plans.learning import repeat_purchase_propensity as f
+    lake = lake_for(spark, bronze_dir)
+    return f(lake.gold("fact_orders"), lake.gold("dim_customers"))

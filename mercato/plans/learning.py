@@ -130,3 +130,81 @@ def delivery_days_regression(fact_orders: DataFrame, dim_customers: DataFrame, f
                        lossType="absolute")
     out = _fit_predict(train, test, numeric, categorical, "label", gbt)
     return out.select("order_id", F.col("target").cast("bigint"), F.col("prediction").cast("double"))
+
+
+def monthly_category_demand(fact_order_items: DataFrame, dim_products: DataFrame, fact_orders: DataFrame) -> DataFrame:
+    """Distinct orders per English category and purchase month."""
+    from mercato.plans.reports import items_with_english_category
+    lines = items_with_english_category(fact_order_items, dim_products) \
+        .join(fact_orders.select("order_id", "order_purchase_timestamp"), "order_id", "inner") \
+        .where(F.col("order_purchase_timestamp").isNotNull())
+    m = F.year("order_purchase_timestamp") * 12 + F.month("order_purchase_timestamp") - 1
+    return lines.groupBy("product_category_name_english", m.alias("m")).agg(
+        F.count_distinct("order_id").alias("orders"))
+
+
+def category_demand_forecast(fact_order_items: DataFrame, dim_products: DataFrame, fact_orders: DataFrame,
+                             horizon: int = 3, history: int = 12) -> DataFrame:
+    """Per category: a log-linear trend fitted on its last ``history`` months (absent months
+    count 0), forecasting the ``horizon`` months after the last month in the data. Each
+    category is one small group (one row per month), fitted where it lives."""
+    import numpy as np
+    import pandas as pd
+
+    demand = monthly_category_demand(fact_order_items, dim_products, fact_orders)
+    last = demand.agg(F.max("m").alias("last_m"))
+    grouped = demand.crossJoin(F.broadcast(last))
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        last_m = int(pdf["last_m"].iloc[0])
+        months = np.arange(last_m - history + 1, last_m + 1)
+        series = pdf.set_index("m")["orders"].reindex(months, fill_value=0).to_numpy(dtype=float)
+        x = months - months[0]
+        slope, intercept = np.polyfit(x, np.log1p(series), 1) if len(x) > 1 else (0.0, float(np.log1p(series[0])))
+        future = np.arange(1, horizon + 1)
+        pred = np.expm1(intercept + slope * (x[-1] + future)).clip(min=0.0)
+        return pd.DataFrame({
+            "product_category_name_english": pdf["product_category_name_english"].iloc[0],
+            "month_index": (last_m + future).astype("int64"),
+            "months_ahead": future.astype("int32"),
+            "forecast_orders": pred,
+            "trailing_mean_orders": float(series.mean()),
+        })
+
+    schema = ("product_category_name_english string, month_index bigint, months_ahead int, "
+              "forecast_orders double, trailing_mean_orders double")
+    out = grouped.groupBy("product_category_name_english").applyInPandas(fit, schema)
+    month = F.format_string("%04d-%02d", F.floor(F.col("month_index") / 12), F.col("month_index") % 12 + 1)
+    return out.select("product_category_name_english", month.alias("month"), "months_ahead", "forecast_orders",
+                      "trailing_mean_orders")
+
+
+def repeat_purchase_propensity(fact_orders: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """Chance that a person orders again, from the facts of their first order; trained on
+    persons whose id does not end in 0-3, scored on those that do."""
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.functions import vector_to_array
+
+    from mercato.plans.reports import _dated_person_orders
+
+    po = _dated_person_orders(fact_orders, dim_customers).join(
+        dim_customers.select("customer_id", "customer_state"), "customer_id", "left")
+    first = po.groupBy("customer_unique_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.min_by(F.struct("total_price", "total_freight", "nums_items", "review_score", "payment_types",
+                          "customer_state", "order_purchase_timestamp", "order_delivered_customer_date",
+                          "order_estimated_delivery_date"), "order_purchase_timestamp").alias("f"))
+    df = first.select(
+        "customer_unique_id", (F.col("orders") > 1).cast("int").alias("label"),
+        F.col("f.total_price").cast("double").alias("price"), F.col("f.total_freight").cast("double").alias("freight"),
+        F.col("f.nums_items").cast("double").alias("lines"), F.col("f.review_score").cast("double").alias("score"),
+        F.col("f.payment_types").alias("payment_types"), F.col("f.customer_state").alias("customer_state"),
+        elapsed_days("f.order_purchase_timestamp", "f.order_delivered_customer_date").cast("double").alias("days"),
+        hours_between("f.order_estimated_delivery_date", "f.order_delivered_customer_date").alias("late_hours"),
+        F.month("f.order_purchase_timestamp").cast("double").alias("month"))
+    numeric = ["price", "freight", "lines", "score", "days", "late_hours", "month"]
+    categorical = ["payment_types", "customer_state"]
+    train, test = df.where(~is_test("customer_unique_id")), df.where(is_test("customer_unique_id"))
+    lr = LogisticRegression(labelCol="label", featuresCol="features", maxIter=100, regParam=0.01)
+    out = _fit_predict(train, test, numeric, categorical, "label", lr)
+    return out.select("customer_unique_id", "label", vector_to_array("probability")[1].alias("probability"))
