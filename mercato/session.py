@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit every job of the library; a cluster adds its own resources.
 RECOMMENDED_CONF = {
@@ -26,9 +29,26 @@ def build_session(master: str | None = None, app_name: str = "mercato", conf: di
 
 
 def shared_work_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for materialized tables and checkpoints:
-    ``spark.checkpoint.dir`` as the session names it."""
+    """The folder for written tables and checkpoints that every executor can reach:
+    ``spark.checkpoint.dir`` as the session names it. A local session that names none gets a
+    new folder of its own; on a cluster that would scatter the files, so it is an error."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise ValueError("spark.checkpoint.dir is not set; name a folder every executor can reach")
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError("spark.checkpoint.dir is not set; name a folder every executor can reach")
+        root = tempfile.mkdtemp(prefix="mercato-")
+        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder in the shared work folder and return the written table.
+
+    This cuts the lineage: a lost executor recomputes from the table, and the planner knows
+    the table's size."""
+    spark = df.sparkSession
+    path = f"{shared_work_dir(spark)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
