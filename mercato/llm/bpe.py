@@ -23,6 +23,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mercato.llm.words import take_runs
 from mercato.sources import read_table
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -168,12 +169,6 @@ def split_words(text: str) -> list[str]:
     return COMMON_SPLIT.findall(text) if COMMON.fullmatch(text) else regex.findall(SPLIT, text)
 
 
-def take_runs(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """``values[s:s + n]`` for each start and length, joined."""
-    ends = np.cumsum(lengths)
-    return values[np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
-
-
 def load_ranks(path: str) -> BytePairs:
     """Read a rank file: on each line a token in base64 and its rank."""
     with open(path, "rb") as lines:
