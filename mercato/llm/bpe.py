@@ -23,7 +23,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm.words import take_runs
+from mercato.llm.words import map_texts, take_runs
 from mercato.sources import read_table
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -32,7 +32,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 COMMON = re.compile(r"[\0-\x1b\x20-\xb1\xb4-\xb8\xba\xbb\xbf-\u024f]*")
 COMMON_SPLIT = re.compile(r" ?[^\W\d_]+|'(?:[stmd]|re|ve|ll)| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
 #: Words whose tokens a worker remembers, and bytes of text between two uses of the queue.
-REMEMBERED, SLICE_BYTES = 400_000, 1 << 24
+REMEMBERED, SLICE_BYTES = 250_000, 1 << 23
 _NONE = np.int32(2**31 - 1)
 
 
@@ -212,7 +212,7 @@ def encode(docs: DataFrame, text: str, vocabulary: BytePairs, into: str = "token
                     yield flush(batch.slice(low, i + 1 - low), numbers)
                     low, size, numbers = i + 1, 0, []
 
-    return docs.mapInArrow(run, docs.withColumn(into, F.lit(b"")).schema)
+    return map_texts(docs, run, docs.withColumn(into, F.lit(b"")).schema)
 
 
 def decode(docs: DataFrame, tokens: str, vocabulary: BytePairs, into: str = "decoded") -> DataFrame:
@@ -232,7 +232,7 @@ def decode(docs: DataFrame, tokens: str, vocabulary: BytePairs, into: str = "dec
                 ends.append(end)
             yield batch.append_column(into, _binary(np.concatenate(out), ends))
 
-    return docs.mapInArrow(run, docs.withColumn(into, F.lit(b"")).schema)
+    return map_texts(docs, run, docs.withColumn(into, F.lit(b"")).schema)
 
 
 def tokenized_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

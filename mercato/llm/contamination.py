@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm.words import LETTERS, documents, find_words, text_buffer
+from mercato.llm.words import LETTERS, documents, find_words, map_texts, text_buffer
 from mercato.session import written
 from mercato.sources import read_table
 
@@ -47,8 +47,8 @@ def build_index(docs: DataFrame, id: str = "doc_id", text: str = "text") -> Data
                 ["ids", "first", "terms", "term_first", "positions"])
 
     kind = docs.schema[id].dataType.simpleString()
-    return docs.select(F.col(id).alias("id"), F.col(text).alias("text")).mapInArrow(
-        index, f"ids array<{kind}>, first binary, terms binary, term_first binary, positions binary"
+    return map_texts(
+        docs.select(F.col(id).alias("id"), F.col(text).alias("text")), index, f"ids array<{kind}>, first binary, terms binary, term_first binary, positions binary"
     ).withColumn("segment", F.monotonically_increasing_id())
 
 
@@ -166,7 +166,7 @@ def find_phrases(index: DataFrame, items: DataFrame, item_id: str = "item_id", t
                         _lists(pairs[0], len(ids), known.items.take(pa.array(pairs[1])))],
                         ["segment", "place", "id", "n_words", "spans", "items"])
 
-        return index.mapInArrow(search, f"segment long, place long, id {kind}, n_words long, "
+        return map_texts(index, search, f"segment long, place long, id {kind}, n_words long, "
                                         "spans array<struct<low:long,high:long>>, "
                                         f"items array<{items.schema[item_id].dataType.simpleString()}>")
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from mercato.llm.license_texts import TEMPLATES
-from mercato.llm.words import LETTERS, documents, find_words, text_buffer
+from mercato.llm.words import LETTERS, documents, find_words, map_texts, text_buffer
 from mercato.sources import read_table
 
 #: Words in a fingerprint, runs that compete for one, and words that an alignment may shift.
@@ -113,8 +113,8 @@ def find_licenses(docs: DataFrame, id: str = "doc_id", text: str = "text", templ
                 [id, "license", "kind", "coverage", "first_word", "n_words", "passage"])
 
     kind = docs.schema[id].dataType.simpleString()
-    return docs.select(id, text).mapInArrow(
-        run, f"`{id}` {kind}, license string, kind string, coverage double, first_word long, n_words long, passage string")
+    return map_texts(
+        docs.select(id, text), run, f"`{id}` {kind}, license string, kind string, coverage double, first_word long, n_words long, passage string")
 
 
 def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:

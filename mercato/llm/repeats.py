@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm.words import PLAIN, Words, documents, mix, signed
+from mercato.llm.words import PLAIN, Words, documents, map_texts, mix, signed
 from mercato.session import written
 from mercato.sources import read_table
 
@@ -100,7 +100,7 @@ def reference_blocks(docs: DataFrame, text: str = "text", window: int = WINDOW)
             values, _, n = _counted(hashes[reference])
             yield pa.RecordBatch.from_pydict({"hash": signed(values), "n": n.astype(np.int64)})
 
-    found = docs.select(text).mapInArrow(index, "hash long, n long")
+    found = map_texts(docs.select(text), index, "hash long, n long")
     return found.groupBy("hash").agg(F.least(F.sum("n"), F.lit(2)).alias("n"))
 
 
@@ -148,7 +148,7 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", wind
                 "hash": signed(values), "n": n.astype(np.int64), "key": batch.column("key").to_numpy()[doc],
                 "position": at[first] - words.first[doc]})
 
-    counted = (keyed.select("key", "text").mapInArrow(windows, "hash long, n long, key long, position long")
+    counted = (map_texts(keyed.select("key", "text"), windows, "hash long, n long, key long, position long")
                .groupBy("hash").agg(F.sum("n").alias("n"), F.max("key").alias("key"), F.max("position").alias("position")))
     alone = written(counted.where("n = 1").groupBy("key").agg(F.collect_list("position").alias("alone")), "alone")
 
@@ -168,8 +168,9 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", wind
                 batch.column("id"), pa.array(words.counts), pa.array(np.diff(total[words.first])),
                 _joined(words, ~removed)], ["id", "n_words", "n_removed", "kept_text"])
 
-    cleaned = (keyed.join(alone, "key", "left").select("id", "text", "alone")
-               .mapInArrow(clean, f"id {docs.schema[id].dataType.simpleString()}, n_words long, n_removed long, kept_text string"))
+    kind = docs.schema[id].dataType.simpleString()
+    cleaned = map_texts(keyed.join(alone, "key", "left").select("id", "text", "alone"), clean,
+                        f"id {kind}, n_words long, n_removed long, kept_text string")
     return cleaned.withColumnRenamed("id", id)
 
 

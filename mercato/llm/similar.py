@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm.words import PLAIN, Words, documents, mix, signed
+from mercato.llm.words import PLAIN, Words, documents, map_texts, mix, signed
 from mercato.operators.components import connected_components
 from mercato.session import written
 from mercato.sources import read_table
@@ -81,7 +81,7 @@ def _sketches(docs: DataFrame, n: int, bands: int, rows: int) -> DataFrame:
                                          pa.array(signed(out.ravel())))], ["id", "size", "total", "bands"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(sketch, f"id {kind}, size long, total long, bands array<long>")
+    return map_texts(docs, sketch, f"id {kind}, size long, total long, bands array<long>")
 
 
 def _tasks(nodes: DataFrame) -> DataFrame:
@@ -171,8 +171,8 @@ def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", w
     schema = pa.schema([("id", id_type), ("copies", pa.int64()), ("bands", pa.list_(pa.int64())), ("bucket", pa.int64()),
                         ("band", pa.int32()), ("own", pa.int32()), ("low", pa.int32()), ("high", pa.int32()),
                         ("grams", pa.list_(pa.int64()))])
-    compared = docs.join(_tasks(nodes), "id").mapInArrow(
-        attach, f"id {kind}, copies long, bands array<long>, bucket long, band int, own int, low int, high int, grams array<long>")
+    compared = map_texts(
+        docs.join(_tasks(nodes), "id"), attach, f"id {kind}, copies long, bands array<long>, bucket long, band int, own int, low int, high int, grams array<long>")
     links = written(compared.groupBy("bucket", "low", "high").applyInArrow(
         _compare(similarity), f"id {kind}, links long, root {kind}"), "links")
     classes = connected_components(links.select("id", "root"))

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm.words import BLANKS, Words, alphabet, documents, find_words, take_runs, text_buffer
+from mercato.llm.words import BLANKS, Words, alphabet, documents, find_words, map_texts, take_runs, text_buffer
 from mercato.sources import read_table
 
 #: Labelled texts that training reads at most, and words that serve as landmarks.
@@ -197,7 +197,7 @@ def score_texts(docs: DataFrame, model: Model, text: str = "text", into: str = "
         for batch, words in documents(batches, text, TOKENS):
             yield batch.append_column(into, pa.array(shared.value.score(words)))
 
-    return docs.mapInArrow(run, docs.withColumn(into, F.lit(0.0)).schema)
+    return map_texts(docs, run, docs.withColumn(into, F.lit(0.0)).schema)
 
 
 def held_out(id: str = "doc_id") -> Column:

@@ -8,12 +8,13 @@ one in 2**57 or less.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 # Bytes of text handled at once; temporary arrays take about thirty times as much.
 SLICE_BYTES = 1 << 16
@@ -146,6 +147,14 @@ def find_words(data: np.ndarray, offsets: np.ndarray, letters: Alphabet) -> Word
     return Words(data, offsets, starts, ends, hashes, np.searchsorted(starts, offsets))
 
 
+def map_texts(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema) -> DataFrame:
+    """``mapInArrow`` for rows with long texts. By default Spark hands over up to 64 MB at once,
+    of which a Python worker and the JVM each hold several copies; this lowers the session's
+    setting to 8 MB."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+    return df.mapInArrow(run, schema)
+
+
 def documents(batches: Iterator[pa.RecordBatch], text: str, letters: Alphabet,
               slice_bytes: int = 16 * SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, Words]]:
     """Cut Arrow batches into runs of whole documents with about ``slice_bytes`` of text
