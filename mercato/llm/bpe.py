@@ -32,7 +32,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 COMMON = re.compile(r"[\0-\x1b\x20-\xb1\xb4-\xb8\xba\xbb\xbf-\u024f]*")
 COMMON_SPLIT = re.compile(r" ?[^\W\d_]+|'(?:[stmd]|re|ve|ll)| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
 #: Words whose tokens a worker remembers, and bytes of text between two uses of the queue.
-REMEMBERED, SLICE_BYTES = 250_000, 1 << 23
+REMEMBERED, SLICE_BYTES = 120_000, 1 << 22
 _NONE = np.int32(2**31 - 1)
 
 

@@ -58,7 +58,7 @@ class Phrases:
     def __init__(self, items: pa.Array, texts: list, window: int):
         data, offsets = text_buffer(pa.array(texts, pa.string()))
         words = find_words(data, offsets, LETTERS)
-        starts, lengths, owners = [], [], []
+        starts, lengths, owners = ([np.zeros(0, np.int64)] for _ in range(3))
         for item, (low, n) in enumerate(zip(words.first, words.counts)):
             count = max(n - window + 1, min(n, 1))
             starts.append(low + np.arange(count))

@@ -90,7 +90,7 @@ class Model:
             cells.append(np.repeat(word[word >= 0], entries) * self.size + self.landmark[at])
             values.append(self.value[at] * weight)
         alike = np.bincount(np.concatenate(cells), np.concatenate(values), len(near) * self.size).reshape(-1, self.size)
-        alike /= own[near, None]
+        alike = alike / own[near, None]
         word, landmark = np.nonzero(alike >= CLOSE)
         kernel = np.zeros_like(alike)
         kernel[word, landmark] = np.minimum(alike[word, landmark], 1) ** POWER

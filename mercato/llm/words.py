@@ -152,7 +152,12 @@ def map_texts(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[
     of which a Python worker and the JVM each hold several copies; this lowers the session's
     setting to 8 MB."""
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
-    return df.mapInArrow(run, schema)
+
+    def run_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()  # the worker process lives on for later tasks
+
+    return df.mapInArrow(run_and_release, schema)
 
 
 def documents(batches: Iterator[pa.RecordBatch], text: str, letters: Alphabet,
