@@ -18,14 +18,14 @@ from mercato.plans import reports as R
 from mercato.plans import silver as S
 from mercato.plans.lake import Lake
 from mercato.schemas import BRONZE_TABLES, GOLD_TABLES, SILVER_OF
-from mercato.session import shared_work_dir
+from mercato.session import shared_work_dir, written
 
-_LAKES: dict[tuple[int, str], Lake] = {}
+_LAKES: dict[tuple[str, str], Lake] = {}
 
 
 def lake_for(spark: SparkSession, bronze_dir: str) -> Lake:
     """The process's lake for this session and raw folder."""
-    key = (id(spark), bronze_dir.rstrip("/"))
+    key = (spark.sparkContext.applicationId, bronze_dir.rstrip("/"))
     if key not in _LAKES:
         _LAKES[key] = Lake(spark, bronze_dir, f"{shared_work_dir(spark)}/mercato-lake")
     return _LAKES[key]
@@ -405,7 +405,7 @@ def catalog_warehouse(spark: SparkSession, location: str, database: str = WAREHO
 def load_gold_warehouse(spark: SparkSession, bronze_dir: str) -> DataFrame:
     from mercato.plans.publish import load_warehouse
     lake = lake_for(spark, bronze_dir)
-    report = validation_report(spark, bronze_dir)
+    report = written(validation_report(spark, bronze_dir), "validation")  # runs every check before the load
     warehouse = catalog_warehouse(spark, f"{lake.run_dir}/warehouse")
     return load_warehouse(_gold_tables(lake), warehouse, report, refuse_on_failure=False)
 
@@ -435,6 +435,12 @@ def restart_medallion_after_stop(spark: SparkSession, bronze_dir: str) -> DataFr
     return run_medallion(spark, bronze_dir, root, run_id, warehouse=warehouse)
 
 
+def gold_build_report(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Build the gold tables and write, beside them, their rows and unmatched look-ups."""
+    lake = lake_for(spark, bronze_dir)
+    return written(G.build_report({t: lake.silver(s) for t, s in G.SOURCE_OF.items()}, _gold_tables(lake)), "gold-build-report")
+
+
 # Sketches, graphs, baskets and models.
 
 def approx_distinct_buyers_by_month(spark: SparkSession, bronze_dir: str) -> DataFrame:

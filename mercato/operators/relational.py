@@ -61,8 +61,8 @@ def find_matches(df: DataFrame, parent: DataFrame, key: str, parent_key: str | N
 
 def join_audit(df: DataFrame, right: DataFrame, on: str, name: str) -> DataFrame:
     """One row: rows before and after a left join on ``on``, and rows left unmatched
-    (a null key included)."""
-    marker = right.select(F.col(on).alias("__audit_key")).distinct().withColumn("__matched", F.lit(True))
+    (a null key included). A key that ``right`` repeats makes ``rows_after`` the larger."""
+    marker = right.select(F.col(on).alias("__audit_key"), F.lit(True).alias("__matched"))
     joined = df.select(on).join(marker, F.col(on) == F.col("__audit_key"), "left")
     before = df.agg(F.count(F.lit(1)).alias("rows_before"))
     after = joined.agg(F.count(F.lit(1)).alias("rows_after"),

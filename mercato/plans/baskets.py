@@ -2,19 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.plans.reports import items_with_english_category
 
-# Largest category vocabulary the co-occurrence matrix is built for (a C x C count matrix
-# per task).
-MAX_CATEGORIES = 4096
-
 
 def order_category_sets(fact_order_items: DataFrame, dim_products: DataFrame) -> DataFrame:
     """Per order, its distinct English categories sorted by code point."""
@@ -25,38 +18,12 @@ def order_category_sets(fact_order_items: DataFrame, dim_products: DataFrame) ->
 def category_pair_cooccurrence(fact_order_items: DataFrame, dim_products: DataFrame) -> DataFrame:
     """Orders containing each unordered pair of distinct categories.
 
-    No pair rows are formed per order: each task multiplies the order x category incidence
-    matrix of its orders with itself (a C x C count matrix), and the per-task matrices are
-    summed by key. The vocabulary size C is checked before it is broadcast."""
-    sets = order_category_sets(fact_order_items, dim_products)
-    vocab = sets.select(F.explode("items").alias("name")).distinct() \
-        .withColumn("idx", (F.row_number().over(Window.orderBy("name")) - 1).cast("int"))
-    size = vocab.count()
-    if size > MAX_CATEGORIES:
-        raise ValueError(f"{size} categories exceed the co-occurrence limit of {MAX_CATEGORIES}")
-    vocab = vocab.cache()
-    indexed = sets.select("order_id", F.explode("items").alias("name")) \
-        .join(F.broadcast(vocab), "name").groupBy("order_id").agg(F.collect_list("idx").alias("idx"))
-
-    def count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        m = np.zeros((size, size), dtype=np.int64)
-        for b in batches:
-            if b.empty:
-                continue
-            x = np.zeros((len(b), size), dtype=np.int64)
-            rows = np.repeat(np.arange(len(b)), b["idx"].map(len).to_numpy())
-            cols = np.concatenate(b["idx"].to_numpy()).astype(np.int64)
-            x[rows, cols] = 1
-            m += x.T @ x
-        a, c = np.nonzero(np.triu(m, k=1))
-        yield pd.DataFrame({"a": a.astype("int32"), "b": c.astype("int32"), "orders": m[a, c].astype("int64")})
-
-    pairs = indexed.select("idx").mapInPandas(count_pairs, "a int, b int, orders bigint") \
-        .groupBy("a", "b").agg(F.sum("orders").alias("orders"))
-    va = vocab.select(F.col("idx").alias("a"), F.col("name").alias("category_a"))
-    vb = vocab.select(F.col("idx").alias("b"), F.col("name").alias("category_b"))
-    return pairs.join(F.broadcast(va), "a").join(F.broadcast(vb), "b") \
-        .select("category_a", "category_b", F.col("orders").cast("bigint"))
+    An order has few categories, so its pairs are few too; counts are summed within each task
+    before they are shuffled."""
+    sets = order_category_sets(fact_order_items, dim_products).where(F.size("items") > 1)
+    later = F.transform("items", lambda a, i: F.transform(F.slice("items", i + 2, F.size("items")), lambda b: F.struct(
+        a.alias("category_a"), b.alias("category_b"))))
+    return sets.select(F.inline(F.flatten(later))).groupBy("category_a", "category_b").agg(F.count("*").alias("orders"))
 
 
 def frequent_category_sets(fact_order_items: DataFrame, dim_products: DataFrame, min_share: float = 0.001,

@@ -9,6 +9,8 @@ size is under the broadcast threshold and shuffles otherwise, and the three look
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,8 +58,8 @@ def order_item_aggregates(items: DataFrame) -> DataFrame:
     shuffle where two ``count_distinct`` would expand every row twice."""
     return items.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("nums_items"),
-        F.sum("price").alias("total_price"),
-        F.sum("freight_value").alias("total_freight"),
+        F.sum("price").cast("decimal(18,2)").alias("total_price"),
+        F.sum("freight_value").cast("decimal(18,2)").alias("total_freight"),
         F.size(F.collect_set("product_id")).cast("bigint").alias("nums_unique_products"),
         F.size(F.collect_set("seller_id")).cast("bigint").alias("nums_unique_sellers"),
     )
@@ -66,7 +68,7 @@ def order_item_aggregates(items: DataFrame) -> DataFrame:
 def order_payment_aggregates(payments: DataFrame) -> DataFrame:
     """Per order: paid total, distinct payment types joined with ``, ``, payment rows."""
     return payments.groupBy("order_id").agg(
-        F.sum("payment_value").alias("total_payment_value"),
+        F.sum("payment_value").cast("decimal(18,2)").alias("total_payment_value"),
         group_concat_distinct("payment_type").alias("payment_types"),
         F.count(F.lit(1)).alias("nums_payments"),
     )
@@ -89,12 +91,26 @@ def fact_orders(orders: DataFrame, items: DataFrame, payments: DataFrame, review
                       "review_score", "has_comment")
 
 
-def fact_orders_gaps(fact: DataFrame) -> DataFrame:
-    """Orders without items, payments or reviews, as one row of counts."""
-    return fact.agg(F.count_if(F.col("nums_items").isNull()).alias("orders_without_items"),
-                    F.count_if(F.col("nums_payments").isNull()).alias("orders_without_payments"),
-                    F.count_if(F.col("review_score").isNull() & F.col("has_comment").isNull())
-                    .alias("orders_without_reviews"))
+#: The silver table that each gold table has one row per row of, and columns that are null
+#: where a look-up found nothing.
+SOURCE_OF = {"dim_customers": "customers", "dim_products": "products", "dim_sellers": "sellers",
+             "fact_orders": "orders", "fact_order_items": "order_items"}
+LOOKED_UP = {"dim_products": ("product_category_name_english",),
+             "fact_orders": ("nums_items", "total_payment_value", "review_score"),
+             "fact_order_items": ("customer_id", "product_category_name", "seller_city")}
+
+
+def build_report(sources: dict[str, DataFrame], gold: dict[str, DataFrame]) -> DataFrame:
+    """``table_name``, ``figure`` and ``value``: each gold table's rows, those of the table it
+    starts from, and its nulls per looked-up column."""
+    parts = []
+    for name, table in gold.items():
+        figures = {"rows": F.count("*"), **{f"null_{c}": F.count_if(F.col(c).isNull()) for c in LOOKED_UP.get(name, ())}}
+        for df, own in ((sources[name], {"source_rows": F.count("*")}), (table, figures)):
+            counted = df.agg(*[v.alias(k) for k, v in own.items()])
+            parts.append(counted.select(F.lit(name).alias("table_name"), F.inline(F.array(*[
+                F.struct(F.lit(k).alias("figure"), F.col(k).alias("value")) for k in own]))))
+    return reduce(DataFrame.union, parts)
 
 
 FACT_ORDER_ITEMS_LOOKUPS = (

@@ -5,36 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def seller_buyer_edges(fact_order_items: DataFrame, dim_customers: DataFrame) -> DataFrame:
-    """Distinct (person, seller) pairs; lines without a customer give no edge."""
-    return fact_order_items.join(dim_customers.select("customer_id", "customer_unique_id"), "customer_id", "inner") \
-        .select("customer_unique_id", "seller_id").distinct()
+from mercato.operators.components import connected_components
 
 
-def seller_components(fact_order_items: DataFrame, dim_customers: DataFrame, max_rounds: int = 100,
-                      checkpoint_every: int = 4) -> DataFrame:
+def seller_components(fact_order_items: DataFrame, dim_customers: DataFrame) -> DataFrame:
     """Each seller's component: the smallest seller id reachable through shared buyers, and
     the component's size.
 
-    Labels propagate on the bipartite person-seller graph, so no seller pairs are formed:
-    each round gives every person the smallest label of their sellers and every seller the
-    smallest label of its people, until no label changes. Lineage is cut with a reliable
-    checkpoint every few rounds."""
-    edges = seller_buyer_edges(fact_order_items, dim_customers).cache()
-    labels = fact_order_items.select("seller_id").distinct().withColumn("label", F.col("seller_id"))
-    for i in range(max_rounds):
-        person = edges.join(labels, "seller_id").groupBy("customer_unique_id").agg(F.min("label").alias("plabel"))
-        offered = edges.join(person, "customer_unique_id").groupBy("seller_id").agg(F.min("plabel").alias("offer"))
-        new = labels.withColumnRenamed("label", "old").join(offered, "seller_id", "left") \
-            .select("seller_id", "old", F.least("old", F.coalesce("offer", "old")).alias("label"))
-        if (i + 1) % checkpoint_every == 0:
-            new = new.checkpoint()
-        else:
-            new = new.cache()
-        changed = new.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new.select("seller_id", "label")
-        if not changed:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select("seller_id", F.col("label").alias("component"), "component_size")
+    Every person links their sellers to the smallest one of them, so a buyer of many sellers
+    adds as many edges, not all pairs. Lines without a customer link nothing."""
+    bought = fact_order_items.join(dim_customers.select("customer_id", "customer_unique_id"), "customer_id") \
+        .select("customer_unique_id", "seller_id").distinct()
+    least = bought.groupBy("customer_unique_id").agg(F.min("seller_id").alias("least"))
+    found = connected_components(bought.join(least, "customer_unique_id").select("seller_id", "least"))
+    labels = fact_order_items.select("seller_id").distinct().join(found.withColumnRenamed("id", "seller_id"), "seller_id", "left") \
+        .select("seller_id", F.coalesce("component", "seller_id").alias("component"))
+    sizes = labels.groupBy("component").agg(F.count("*").alias("component_size"))
+    return labels.join(sizes, "component").select("seller_id", "component", "component_size")

@@ -25,20 +25,21 @@ class Lake:
     """Silver and gold tables derived from the raw tables in ``bronze_dir``.
 
     ``silver(name)`` and ``gold(name)`` return the table written in this run, building and
-    writing it (and what it needs) on first use; ``build(name)`` rebuilds and overwrites."""
+    writing it (and what it needs) on first use; ``build(name)`` builds it anew."""
 
     def __init__(self, spark: SparkSession, bronze_dir: str, root: str, run_id: str | None = None):
         self.spark = spark
         self.bronze_dir = bronze_dir.rstrip("/")
         self.run_dir = f"{root.rstrip('/')}/{run_id or uuid.uuid4().hex}"
         self._written: set[str] = set()
+        self._rebuilt: dict[str, str] = {}
 
     # raw layer
     def bronze(self, raw_name: str, file_order: bool = False) -> DataFrame:
         return read_bronze(self.spark, self.bronze_dir, raw_name, file_order=file_order)
 
     def path(self, layer: str, name: str) -> str:
-        return f"{self.run_dir}/{layer}/{name}"
+        return f"{self.run_dir}/{layer}/{self._rebuilt.get(f'{layer}/{name}', name)}"
 
     def _builders(self) -> dict[str, Callable[[], DataFrame]]:
         b, s = self.bronze, self.silver
@@ -65,9 +66,13 @@ class Lake:
         return self._builders()[f"{layer}/{name}"]()
 
     def build(self, layer: str, name: str) -> DataFrame:
-        """Build the table, overwrite it in this run's folder and return the written table."""
+        """Build the table in this run's folder and return the written table. A table that is
+        built again gets a new folder, so results that read the earlier one stay valid."""
         key = f"{layer}/{name}"
-        self.plan(layer, name).write.mode("overwrite").parquet(self.path(layer, name))
+        plan = self.plan(layer, name)
+        if key in self._written:
+            self._rebuilt[key] = f"{name}-{uuid.uuid4().hex}"
+        plan.write.mode("overwrite").parquet(self.path(layer, name))
         self._written.add(key)
         return self.read(layer, name)
 

@@ -29,7 +29,7 @@ def standardized_rfm(rfm: DataFrame) -> DataFrame:
         for k in feats])
 
 
-def customer_segments(rfm: DataFrame, k: int = 5, seed: int = 7, max_iter: int = 300) -> DataFrame:
+def customer_segments(rfm: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     """K-means on standardized RFM features, run until centres stop moving. Each person gets
     the nearest centre; centres are reported as the mean of their members."""
     from pyspark.ml.clustering import KMeans
@@ -38,8 +38,10 @@ def customer_segments(rfm: DataFrame, k: int = 5, seed: int = 7, max_iter: int =
     z = standardized_rfm(rfm)
     cols = ["z_recency", "z_frequency", "z_monetary"]
     vec = VectorAssembler(inputCols=cols, outputCol="features").transform(z)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features",
-                   predictionCol="cluster").fit(vec)
+    steps, model = 100, None
+    while model is None or model.summary.numIter >= steps:  # stopped by the limit, not by convergence
+        steps *= 2
+        model = KMeans(k=k, seed=seed, maxIter=steps, tol=0.0, featuresCol="features", predictionCol="cluster").fit(vec)
     assigned = model.transform(vec).drop("features").withColumn("cluster", F.col("cluster").cast("int"))
     centres = assigned.groupBy("cluster").agg(*[F.avg(c).alias(f"c_{c[2:]}") for c in cols])
     return assigned.join(F.broadcast(centres), "cluster").select(
@@ -123,7 +125,7 @@ def delivery_days_regression(fact_orders: DataFrame, dim_customers: DataFrame, f
         .withColumn("freight", F.col("total_freight").cast("double")) \
         .withColumn("distance_km", haversine_km("s_lat", "s_lng", "geolocation_lat", "geolocation_lng"))
     numeric = ["price", "freight", "lines", "sellers", "max_freight", "geolocation_lat", "geolocation_lng", "zip2",
-               "szip2", "s_lat", "s_lng", "distance_km", "weight", "volume", "promised_days", "hour", "dow", "month"]
+               "szip2", "s_lat", "s_lng", "distance_km", "weight", "volume", "hour", "dow", "month"]
     categorical = ["customer_state", "seller_state"]
     train, test = df.where(~is_test("order_id")), df.where(is_test("order_id"))
     gbt = GBTRegressor(labelCol="label", featuresCol="features", maxIter=60, maxDepth=5, seed=7, maxBins=64,
@@ -144,20 +146,23 @@ def monthly_category_demand(fact_order_items: DataFrame, dim_products: DataFrame
 
 
 def category_demand_forecast(fact_order_items: DataFrame, dim_products: DataFrame, fact_orders: DataFrame,
-                             horizon: int = 3, history: int = 12) -> DataFrame:
-    """Per category: a log-linear trend fitted on its last ``history`` months (absent months
-    count 0), forecasting the ``horizon`` months after the last month in the data. Each
+                             horizon: int = 3) -> DataFrame:
+    """Per category: a log-linear trend fitted on all full months (absent months
+    count 0), forecasting the ``horizon`` months after the last full one. Months at either end
+    with under a tenth of the median month's orders are partial and left out. Each
     category is one small group (one row per month), fitted where it lives."""
     import numpy as np
     import pandas as pd
 
     demand = monthly_category_demand(fact_order_items, dim_products, fact_orders)
-    last = demand.agg(F.max("m").alias("last_m"))
+    months = demand.groupBy("m").agg(F.sum("orders").alias("n"))
+    last = months.crossJoin(months.agg((F.median("n") / 10).alias("least"))).where("n >= least") \
+        .agg(F.min("m").alias("first_m"), F.max("m").alias("last_m"))
     grouped = demand.crossJoin(F.broadcast(last))
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         last_m = int(pdf["last_m"].iloc[0])
-        months = np.arange(last_m - history + 1, last_m + 1)
+        months = np.arange(int(pdf["first_m"].iloc[0]), last_m + 1)
         series = pdf.set_index("m")["orders"].reindex(months, fill_value=0).to_numpy(dtype=float)
         x = months - months[0]
         slope, intercept = np.polyfit(x, np.log1p(series), 1) if len(x) > 1 else (0.0, float(np.log1p(series[0])))

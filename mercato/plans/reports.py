@@ -262,7 +262,7 @@ def payment_type_share_by_month(payments: DataFrame, orders: DataFrame) -> DataF
     agg = df.groupBy(month_bucket("order_purchase_timestamp").alias("month"), "payment_type").agg(
         F.count(F.lit(1)).alias("payments"), _money_sum("payment_value").alias("value"))
     total = F.sum("value").over(Window.partitionBy("month"))
-    return agg.withColumn("value_share", (F.col("value") / F.nullif(total, F.lit(0))).cast("double"))
+    return agg.withColumn("value_share", F.col("value").cast("double") / F.nullif(total.cast("double"), F.lit(0.0)))
 
 
 PAYMENT_TYPE_SHARE_BY_MONTH_SQL = q.with_ctes(silver_ctes_for("payments", "orders"), """

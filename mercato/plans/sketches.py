@@ -3,6 +3,7 @@ summaries, and mergeable heavy-hitter summaries."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pandas as pd
@@ -66,10 +67,11 @@ def heavy_hitter_candidates(df: DataFrame, col: str, k: int = 1000) -> DataFrame
     return merged.orderBy(F.col("n").desc(), F.col(col)).limit(k).select(col)
 
 
-def approx_heavy_hitter_products(order_items: DataFrame, share: float = 0.01, k: int = 1000) -> DataFrame:
+def approx_heavy_hitter_products(order_items: DataFrame, share: float = 0.01) -> DataFrame:
     """Products on at least ``share`` of all order lines. Candidates come from the bounded
-    summaries; their line counts are then counted exactly against a broadcast of at most
-    ``k`` candidate ids."""
+    summaries; their line counts are then counted exactly against a broadcast of their
+    ids, of which there are at most ``2 / share``."""
+    k = math.ceil(2 / share)
     candidates = heavy_hitter_candidates(order_items, "product_id", k)
     total = order_items.agg(F.count(F.lit(1)).alias("__n"))
     counts = order_items.select("product_id").join(F.broadcast(candidates), "product_id", "inner") \

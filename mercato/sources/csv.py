@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import DataType, IntegralType, StringType, StructType
 
 # Text the reader gives a quoted empty field ("") so it is not confused with a missing value.
 _EMPTY_MARK = "\u0000\u0001empty\u0001\u0000"
@@ -66,6 +66,15 @@ def scan_csv(spark: SparkSession, path: str, multi_line: bool = True,
                       for c in df.columns])
 
 
+def _number(text: Column, kind: DataType) -> Column:
+    """The text as ``kind``, null if it isn't one. Whole numbers may be written ``4.0``, as files
+    have them whose column once held a missing value."""
+    if not isinstance(kind, IntegralType):
+        return text.try_cast(kind)
+    exact = text.try_cast("decimal(38,10)")
+    return F.when(exact == F.floor(exact), exact.try_cast(kind))
+
+
 def _typed(df: DataFrame, schema: StructType) -> DataFrame:
     present = set(df.columns)
     cols = []
@@ -73,7 +82,7 @@ def _typed(df: DataFrame, schema: StructType) -> DataFrame:
         if field.name in present:
             c = F.col(field.name)
             cols.append(c.alias(field.name) if isinstance(field.dataType, StringType)
-                        else c.try_cast(field.dataType).alias(field.name))
+                        else _number(c, field.dataType).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     declared = {f.name for f in schema.fields}
