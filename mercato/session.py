@@ -43,12 +43,14 @@ def shared_work_dir(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str, long_values: bool = False) -> DataFrame:
     """Write ``df`` to a new folder in the shared work folder and return the written table.
 
     This cuts the lineage: a lost executor recomputes from the table, and the planner knows
-    the table's size."""
+    the table's size. For values of a megabyte and more set ``long_values``: Parquet else only
+    ends a page after a hundred rows, and compresses it in memory outside the heap."""
     spark = df.sparkSession
     path = f"{shared_work_dir(spark)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    pages = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "4"} if long_values else {}
+    df.write.options(**pages).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
