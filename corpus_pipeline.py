@@ -39,7 +39,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that share no run of ten words with a benchmark item."""
-    index = written(contamination.build_index(docs), "positions")
+    index = written(contamination.build_index(docs), "positions", long_values=True)
     found = contamination.find_phrases(index, read_table(spark, sf_dir, "benchmark"))
     return _without(docs, found.where("n_hit > 0").select(F.col("id").alias("doc_id")))
 

@@ -187,7 +187,7 @@ def find_phrases(index: DataFrame, items: DataFrame, item_id: str = "item_id", t
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Which benchmark items each document shares a run of ten words with, and how many of its
     words such runs cover."""
-    index = written(build_index(read_table(spark, folder, "documents")), "positions")
+    index = written(build_index(read_table(spark, folder, "documents")), "positions", long_values=True)
     found = find_phrases(index, read_table(spark, folder, "benchmark"))
     names = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
     return found.select(F.col("id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
