@@ -14,13 +14,17 @@ _MICROS_PER_DAY = 86_400_000_000
 _MICROS_PER_HOUR = 3_600_000_000
 
 
-def parse_timestamp(c: ColumnOrName) -> Column:
+def parse_timestamp(c: ColumnOrName, strict: bool = False) -> Column:
     """Parse ``yyyy-MM-dd HH:mm:ss`` text naming a real calendar time into ``timestamp_ntz``.
 
     Any other text (``junk``, empty, ``2018-02-30 ...``, other layouts) becomes null instead
-    of failing the job, which ANSI ``to_timestamp`` would do."""
+    of failing the job, unless ``strict`` asks for that."""
     c = _col(c)
-    return F.when(c.rlike(TIMESTAMP_TEXT), c.try_cast("timestamp_ntz"))
+    parsed = F.when(c.rlike(TIMESTAMP_TEXT), c.try_cast("timestamp_ntz"))
+    if not strict:
+        return parsed
+    refused = F.raise_error(F.concat(F.lit("Invalid timestamp: "), c)).cast("timestamp_ntz")
+    return F.when(parsed.isNotNull() | c.isNull(), parsed).otherwise(refused)
 
 
 def month_bucket(ts: ColumnOrName) -> Column:

@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mercato.plans import checks as C
 from mercato.plans import gold as G
+from mercato.plans import operations as O
 from mercato.plans import profiles as P
 from mercato.plans import reports as R
 from mercato.plans import silver as S
 from mercato.plans.lake import Lake
-from mercato.schemas import BRONZE_TABLES, GOLD_TABLES, SILVER_OF
+from mercato.schemas import BRONZE_TABLES, GOLD_TABLES, SILVER_OF, TEXT_TIMESTAMPS
 from mercato.session import shared_work_dir, written
 
 _LAKES: dict[tuple[str, str], Lake] = {}
@@ -73,20 +74,6 @@ def clean_reviews(spark: SparkSession, bronze_dir: str) -> DataFrame:
     return lake_for(spark, bronze_dir).build("silver", "reviews")
 
 
-def silver_job_report(spark: SparkSession, bronze_dir: str, name: str) -> DataFrame | None:
-    """What a silver job reports alongside its table (counts it keeps but flags)."""
-    lake = lake_for(spark, bronze_dir)
-    if name == "translation":
-        return S.translation_report(lake.silver("translation"))
-    if name == "order_items":
-        return S.order_items_report(lake.silver("order_items"))
-    if name == "orders":
-        return S.orders_report(lake.silver("orders"))
-    if name == "payments":
-        return S.payments_report(lake.bronze("order_payments"))
-    return None
-
-
 # Gold jobs.
 
 def build_dim_customers(spark: SparkSession, bronze_dir: str) -> DataFrame:
@@ -277,10 +264,13 @@ def check_gold_products_sellers_items(spark: SparkSession, bronze_dir: str) -> D
 
 
 def validation_report(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """All checks; the totals of passed and failed ones are written beside the report."""
     lake = lake_for(spark, bronze_dir)
     silver = {n: lake.silver(n) for n in SILVER_OF.values()}
     gold = {n: lake.gold(n) for n in GOLD_TABLES}
-    return C.validation_report(silver, gold)
+    report = lake.save("checks", "validation_report", C.validation_report(silver, gold))
+    lake.save("checks", "validation_totals", C.report_totals(report))
+    return report
 
 
 # Profiles and audits.
@@ -405,7 +395,7 @@ def catalog_warehouse(spark: SparkSession, location: str, database: str = WAREHO
 def load_gold_warehouse(spark: SparkSession, bronze_dir: str) -> DataFrame:
     from mercato.plans.publish import load_warehouse
     lake = lake_for(spark, bronze_dir)
-    report = written(validation_report(spark, bronze_dir), "validation")  # runs every check before the load
+    report = validation_report(spark, bronze_dir)  # written, so every check has run before the load
     warehouse = catalog_warehouse(spark, f"{lake.run_dir}/warehouse")
     return load_warehouse(_gold_tables(lake), warehouse, report, refuse_on_failure=False)
 
@@ -441,6 +431,34 @@ def gold_build_report(spark: SparkSession, bronze_dir: str) -> DataFrame:
     return written(G.build_report({t: lake.silver(s) for t, s in G.SOURCE_OF.items()}, _gold_tables(lake)), "gold-build-report")
 
 
+# Operations.
+
+def complaint_terms(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return O.complaint_terms(lake_for(spark, bronze_dir).silver("reviews"))
+
+
+def daily_open_orders(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return O.daily_open_orders(lake_for(spark, bronze_dir).silver("orders"))
+
+
+def payment_reconciliation(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    lake = lake_for(spark, bronze_dir)
+    return O.payment_reconciliation(lake.bronze("orders_info"), lake.bronze("order_items"), lake.bronze("order_payments"))
+
+
+def person_address_history(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    lake = lake_for(spark, bronze_dir)
+    return O.person_address_history(lake.bronze("customers_info"), lake.bronze("orders_info"))
+
+
+def quarantine_bad_timestamps(spark: SparkSession, bronze_dir: str, strict: bool = False) -> DataFrame:
+    """Type the dates of orders, lines and reviews; rows with an impossible date are set aside whole."""
+    lake = lake_for(spark, bronze_dir)
+    split = {t: O.type_timestamps(lake.bronze(t), columns, t, strict) for t, columns in TEXT_TIMESTAMPS.items()}
+    return O.invalid_timestamps({t: s.quarantined for t, s in split.items()}, TEXT_TIMESTAMPS,
+                                {"orders_info": "order_id", "order_items": "order_id", "order_reviews": "review_id"})
+
+
 # Sketches, graphs, baskets and models.
 
 def approx_distinct_buyers_by_month(spark: SparkSession, bronze_dir: str) -> DataFrame:
@@ -510,4 +528,4 @@ def category_demand_forecast(spark: SparkSession, bronze_dir: str) -> DataFrame:
 def repeat_purchase_propensity(spark: SparkSession, bronze_dir: str) -> DataFrame:
     from mercato.plans.learning import repeat_purchase_propensity as f
     lake = lake_for(spark, bronze_dir)
-    return f(lake.gold("fact_orders"), lake.gold("dim_customers"))
+    return f(lake.gold("fact_orders"), lake.gold("dim_customers"), lake.bronze("order_checkouts"))

@@ -95,13 +95,15 @@ def count_rows_per_key(df: DataFrame, keys: Sequence[str], name: str = "__rows")
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
-def flag_repeated_keys(df: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+def flag_repeated_keys(df: DataFrame, keys: Sequence[str], flag: str, counted: DataFrame | None = None) -> DataFrame:
     """Mark **every** row whose key occurs on two or more rows (nulls compare equal).
 
+    ``counted`` may name a narrower table with the same keys, to spare counting ``df`` itself.
+
     Counts are partially aggregated before the shuffle and joined back, so a hot key is
     counted on many tasks instead of gathered into one."""
     keys = list(keys)
-    counts = count_rows_per_key(df, keys).where(F.col("__rows") > 1) \
+    counts = count_rows_per_key(df if counted is None else counted, keys).where(F.col("__rows") > 1) \
         .select(*[F.col(k).alias(f"__key{i}") for i, k in enumerate(keys)], F.lit(True).alias("__repeated"))
     cond = None
     for i, k in enumerate(keys):
@@ -114,12 +116,13 @@ def flag_repeated_keys(df: DataFrame, keys: Sequence[str], flag: str) -> DataFra
 
 def _sort_key(orders: Sequence[tuple[str, bool]]) -> Column:
     """Struct whose maximum is the preferred row. Each item is (column, nulls_preferred):
-    the largest value wins, and with nulls_preferred a null beats any value."""
+    the largest value wins, and with nulls_preferred a null beats any value. Otherwise nulls
+    lose, as they sort first."""
     fields = []
     for i, (c, nulls_win) in enumerate(orders):
-        col = F.col(c)
-        fields.append((col.isNull() if nulls_win else col.isNotNull()).alias(f"n{i}"))
-        fields.append(col.alias(f"v{i}"))
+        if nulls_win:
+            fields.append(F.col(c).isNull().alias(f"n{i}"))
+        fields.append(F.col(c).alias(f"v{i}"))
     return F.struct(*fields)
 
 
@@ -130,15 +133,13 @@ def keep_latest(df: DataFrame, keys: Sequence[str], orders: Sequence[tuple[str,
     prefers its largest value, and with nulls_preferred a null beats any value. Remaining
     columns break any tie left, so the winner never depends on partitioning.
 
-    Runs as a ``max_by`` aggregate: map-side partial aggregation keeps one candidate per key
-    and partition, so no task ever holds all rows of a key."""
+    Runs as a maximum over whole rows, which hold each column once: map-side partial aggregation
+    keeps one candidate per key and partition, so no task ever holds all rows of a key."""
     keys = list(keys)
     ordered = [c for c, _ in orders]
-    rest = [(c, False) for c in df.columns if c not in keys and c not in ordered]
-    key = _sort_key(list(orders) + rest)
-    payload = F.struct(*[F.col(c) for c in df.columns if c not in keys])
-    picked = df.groupBy(*keys).agg(F.max_by(payload, key).alias("__row"))
-    return picked.select(*keys, "__row.*").select(*df.columns)
+    fields = list(orders) + [(c, False) for c in df.columns if c not in keys and c not in ordered]
+    picked = df.groupBy(*keys).agg(F.max(_sort_key(fields)).alias("__row"))
+    return picked.select(*keys, *[F.col(f"__row.v{i}").alias(c) for i, (c, _) in enumerate(fields)]).select(*df.columns)
 
 
 def trim_edge_periods(df: DataFrame, period: str, head: int = 1, tail: int = 2) -> DataFrame:

@@ -65,17 +65,35 @@ class Lake:
         """The unwritten plan of a table (its inputs are read from this run's lake)."""
         return self._builders()[f"{layer}/{name}"]()
 
-    def build(self, layer: str, name: str) -> DataFrame:
-        """Build the table in this run's folder and return the written table. A table that is
-        built again gets a new folder, so results that read the earlier one stay valid."""
+    def _figures(self) -> dict[str, Callable[[], DataFrame]]:
+        s, g = self.silver, self.gold
+        return {
+            "translation": lambda: S.translation_report(s("translation")),
+            "order_items": lambda: S.order_items_report(s("order_items")),
+            "orders": lambda: S.orders_report(s("orders")),
+            "payments": lambda: S.payments_report(self.bronze("order_payments")),
+            "fact_orders": lambda: G.build_report({"fact_orders": s("orders")}, {"fact_orders": g("fact_orders")}),
+            "fact_order_items": lambda: G.fact_order_items_audit(s("order_items"), s("orders"), s("products"), s("sellers")),
+        }
+
+    def save(self, layer: str, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` into this run's folder and return the written table. A table that is saved
+        again gets a new folder, so results that read the earlier one stay valid."""
         key = f"{layer}/{name}"
-        plan = self.plan(layer, name)
         if key in self._written:
             self._rebuilt[key] = f"{name}-{uuid.uuid4().hex}"
-        plan.write.mode("overwrite").parquet(self.path(layer, name))
+        df.write.mode("overwrite").parquet(self.path(layer, name))
         self._written.add(key)
         return self.read(layer, name)
 
+    def build(self, layer: str, name: str) -> DataFrame:
+        """Build and save the table, and beside it the figures that its job reports: suspect rows
+        that were kept, or rows that a look-up left unmatched (``read("figures", name)``)."""
+        built = self.save(layer, name, self.plan(layer, name))
+        if name in self._figures():
+            self.save("figures", name, self._figures()[name]())
+        return built
+
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))
 

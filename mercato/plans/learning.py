@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercato.functions import elapsed_days, haversine_km, hours_between
+from mercato.functions import elapsed_days, haversine_km, hours_between, normalize_text
 
 TEST_SUFFIXES = ("0", "1", "2", "3")
 
@@ -184,31 +184,39 @@ def category_demand_forecast(fact_order_items: DataFrame, dim_products: DataFram
                       "trailing_mean_orders")
 
 
-def repeat_purchase_propensity(fact_orders: DataFrame, dim_customers: DataFrame) -> DataFrame:
-    """Chance that a person orders again, from the facts of their first order; trained on
-    persons whose id does not end in 0-3, scored on those that do."""
+def repeat_purchase_propensity(fact_orders: DataFrame, dim_customers: DataFrame, checkouts: DataFrame,
+                               follow_up_days: int = 90) -> DataFrame:
+    """Chance that a person orders again, from the facts and the checkout of their first order;
+    trained on persons whose id does not end in 0-3, scored on those that do.
+
+    People whose first order is less than ``follow_up_days`` before the last one in the data
+    have had no time to return, so they are neither learnt from nor scored."""
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.functions import vector_to_array
 
     from mercato.plans.reports import _dated_person_orders
 
-    po = _dated_person_orders(fact_orders, dim_customers).join(
-        dim_customers.select("customer_id", "customer_state"), "customer_id", "left")
+    po = _dated_person_orders(fact_orders, dim_customers)
     first = po.groupBy("customer_unique_id").agg(
         F.count(F.lit(1)).alias("orders"),
-        F.min_by(F.struct("total_price", "total_freight", "nums_items", "review_score", "payment_types",
-                          "customer_state", "order_purchase_timestamp", "order_delivered_customer_date",
-                          "order_estimated_delivery_date"), "order_purchase_timestamp").alias("f"))
-    df = first.select(
+        F.min_by(F.struct("order_id", "total_price", "total_freight", "nums_items", "review_score", "order_purchase_timestamp",
+                          "order_delivered_customer_date", "order_estimated_delivery_date"), F.struct("order_purchase_timestamp", "order_id")).alias("f"))
+    seen = F.broadcast(po.agg(F.max("order_purchase_timestamp").alias("last")))
+    first = first.crossJoin(seen).where(elapsed_days("f.order_purchase_timestamp", "last") >= follow_up_days)
+    visit = checkouts.select(
+        F.col("order_id").alias("__order"), normalize_text("sales_channel").alias("sales_channel"),
+        F.col("pages_viewed").cast("double").alias("pages"), F.col("newsletter_optin").cast("double").alias("newsletter"),
+        F.col("account_created").cast("double").alias("account"))
+    df = first.join(visit, F.col("f.order_id") == F.col("__order"), "left").select(
+        "sales_channel", "pages", "newsletter", "account",
         "customer_unique_id", (F.col("orders") > 1).cast("int").alias("label"),
         F.col("f.total_price").cast("double").alias("price"), F.col("f.total_freight").cast("double").alias("freight"),
         F.col("f.nums_items").cast("double").alias("lines"), F.col("f.review_score").cast("double").alias("score"),
-        F.col("f.payment_types").alias("payment_types"), F.col("f.customer_state").alias("customer_state"),
         elapsed_days("f.order_purchase_timestamp", "f.order_delivered_customer_date").cast("double").alias("days"),
         hours_between("f.order_estimated_delivery_date", "f.order_delivered_customer_date").alias("late_hours"),
         F.month("f.order_purchase_timestamp").cast("double").alias("month"))
-    numeric = ["price", "freight", "lines", "score", "days", "late_hours", "month"]
-    categorical = ["payment_types", "customer_state"]
+    numeric = ["price", "freight", "lines", "score", "days", "late_hours", "month", "pages", "newsletter", "account"]
+    categorical = ["sales_channel"]
     train, test = df.where(~is_test("customer_unique_id")), df.where(is_test("customer_unique_id"))
     lr = LogisticRegression(labelCol="label", featuresCol="features", maxIter=100, regParam=0.01)
     out = _fit_predict(train, test, numeric, categorical, "label", lr)

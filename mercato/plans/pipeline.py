@@ -54,7 +54,7 @@ def run_medallion(spark: SparkSession, bronze_dir: str, root: str, run_id: str,
         elif step == "checks/validation_report":
             report = C.validation_report({n: lake.silver(n) for n in SILVER_TABLES},
                                          {n: lake.gold(n) for n in GOLD_TABLES})
-            report.write.mode("overwrite").parquet(lake.path("checks", "validation_report"))
+            lake.save("checks", "validation_totals", C.report_totals(lake.save("checks", "validation_report", report)))
             _mark(spark, lake, step)
         elif step == "warehouse/load" and warehouse is not None:
             report = lake.read("checks", "validation_report")

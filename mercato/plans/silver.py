@@ -176,19 +176,20 @@ def latest_reviews(parsed: DataFrame) -> DataFrame:
     return keep_latest(parsed, ["review_id"], REVIEW_WINNER)
 
 
-def flag_multiple_reviews(kept: DataFrame) -> DataFrame:
-    return flag_repeated_keys(kept, ["order_id"], "order_has_multiple_reviews").select(
+def flag_multiple_reviews(kept: DataFrame, counted: DataFrame | None = None) -> DataFrame:
+    return flag_repeated_keys(kept, ["order_id"], "order_has_multiple_reviews", counted).select(
         "review_id", "order_id", "review_score", "review_comment_title", "review_comment_message",
         "review_creation_date", "review_answer_timestamp", "order_has_multiple_reviews", "has_comment")
 
 
 def clean_reviews(reviews: DataFrame) -> DataFrame:
     """Parse, flag comments, keep the latest copy per review id, then flag orders that
-    still have several reviews."""
+    still have several reviews. Those orders are found from ids and dates alone."""
     base = parse_reviews(reviews).select(
         "review_id", "order_id", "review_score", "review_comment_title", "review_comment_message",
         "review_creation_date", "review_answer_timestamp", "has_comment")
-    return flag_multiple_reviews(latest_reviews(base))
+    dated = base.select("review_id", "order_id", "review_creation_date", "review_answer_timestamp")
+    return flag_multiple_reviews(latest_reviews(base), latest_reviews(dated))
 
 
 # Reference SQL (DuckDB) for each silver table, over the raw tables.

@@ -59,13 +59,41 @@ def _raw_text(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
 def scan_csv(spark: SparkSession, path: str, multi_line: bool = True,
              na_tokens: Iterable[str] = NA_TOKENS) -> DataFrame:
     """Read CSV with a header row; text equal to a missing-value token (``NA``, ``null``, ...)
-    and empty fields become null. Every column is text; type it with :func:`scan_csv_typed`."""
+    and empty fields become null. Every column is text; :func:`infer_types` and
+    :func:`as_inferred` type it by its values, :func:`scan_csv_typed` by a schema."""
     df = _raw_text(spark, path, multi_line)
     tokens = list(na_tokens)
     return df.select([F.when(F.col(c).isin(tokens), F.lit(None)).otherwise(F.col(c)).alias(c)
                       for c in df.columns])
 
 
+# Text that reads as a whole number or as any number, blanks around it aside.
+_WHOLE = r"^[ \t]*[+-]?[0-9]+[ \t]*\z"
+_NUMERIC = r"^[ \t]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t]*\z"
+
+
+def infer_types(text: DataFrame) -> DataFrame:
+    """``column_name``, ``rows``, ``missing`` and ``inferred_type`` of each text column, by all its values.
+
+    A column is ``bigint`` if all values are whole numbers of 64 bits, else ``double`` if all are
+    numbers (or missing), else ``string``. One pass reads the table, whatever its width."""
+    def column(c: str) -> Column:
+        v = F.col(f"`{c}`")
+        whole = v.rlike(_WHOLE) & F.trim(v, F.lit(" \t")).try_cast("bigint").isNotNull()
+        kind = F.when((F.count(v) > 0) & (F.count_if(v.isNotNull() & ~whole) == 0), "bigint") \
+            .when(F.count_if(~v.rlike(_NUMERIC)) == 0, "double").otherwise("string")
+        return F.struct(F.lit(c).alias("column_name"), F.count("*").alias("rows"), F.count_if(v.isNull()).alias("missing"),
+                        kind.alias("inferred_type"))
+    return text.agg(F.array(*[column(c) for c in text.columns]).alias("found")).select(F.inline("found"))
+
+
+def as_inferred(text: DataFrame, types: DataFrame) -> DataFrame:
+    """The text table with the types that :func:`infer_types` found, one row of ``types`` per column."""
+    kind = {r.column_name: r.inferred_type for r in types.collect()}
+    return text.select([(F.col(f"`{c}`") if kind[c] == "string" else F.trim(F.col(f"`{c}`"), F.lit(" \t")).cast(kind[c])).alias(c)
+                        for c in text.columns])
+
+
 def _number(text: Column, kind: DataType) -> Column:
     """The text as ``kind``, null if it isn't one. Whole numbers may be written ``4.0``, as files
     have them whose column once held a missing value."""
