@@ -27,20 +27,33 @@ FEATURES = ("length", "changes", "case_changes", "hex_share", "digit_share", "di
 
 
 def candidates(texts: DataFrame, text: str = "text") -> DataFrame:
-    """``texts`` without the text, one row per candidate: ``candidate``, the two words before it
-    and its own word's start in ``before``, and the next word in ``after``."""
+    """``texts`` without the text, one row per candidate: ``word`` and ``place`` (its word's number in
+    the text and its own among that word's long runs), ``candidate``, and its surroundings ``before`` and ``after``.
+
+    Before a word's first run stand the two words before and the word's start, before a later
+    one the previous run and what lies between. After it comes what lies before the next run,
+    or else the next word. So surroundings stay short where a text has no white space."""
     words = F.split(F.coalesce(F.col(text), F.lit("")), "\\s+")
 
-    def finding(word: Column, at: Column) -> Column:
-        found = F.regexp_extract(word, _CANDIDATE, 0)
+    def findings(word: Column, at: Column) -> Column:
+        # \G ties each match to the end of the one before, so a long word is read once.
+        runs, between = (F.regexp_extract_all(word, F.lit(f"(?s)\\G(.*?)({_CANDIDATE})"), F.lit(k)) for k in (2, 1))
         near = lambda step: F.coalesce(F.get("_words", at + step), F.lit(""))
-        return F.when((F.length(word) >= LEAST_LENGTH) & word.rlike("[0-9]") & found.rlike("[0-9]"), F.struct(
-            at.alias("word"), found.alias("candidate"),
-            F.concat_ws(" ", near(-2), near(-1), F.regexp_extract(word, f"^(.*?){_CANDIDATE}", 1)).alias("before"), near(1).alias("after")))
 
-    others = [c for c in texts.columns if c not in (text, "word", "candidate", "before", "after")]
+        def finding(part: Column, place: Column) -> Column:
+            start = F.when(place == 0, F.concat_ws(" ", near(-2), near(-1), part["between"])).otherwise(
+                F.concat(part["previous"], part["between"]))
+            return F.struct(at.alias("word"), place.alias("place"), part["run"].alias("candidate"), start.alias("before"),
+                            F.coalesce(part["next"], near(1)).alias("after"))
+
+        parts = F.arrays_zip(runs.alias("run"), between.alias("between"), F.concat(F.array(F.lit("")), runs).alias("previous"),
+                             F.slice(between, 2, F.greatest(F.size(between), F.lit(1))).alias("next"))
+        found = F.filter(F.transform(parts, finding), lambda f: f["candidate"].rlike("[0-9]"))
+        return F.when((F.length(word) >= LEAST_LENGTH) & word.rlike("[0-9]"), found)
+
+    others = [c for c in texts.columns if c not in (text, "word", "place", "candidate", "before", "after")]
     found = texts.select(*others, words.alias("_words")).select(
-        *others, F.explode(F.filter(F.transform("_words", finding), lambda f: f.isNotNull())).alias("_found"))
+        *others, F.explode(F.flatten(F.filter(F.transform("_words", findings), lambda f: f.isNotNull()))).alias("_found"))
     return found.select(*others, "_found.*")
 
 
@@ -80,8 +93,8 @@ def train(labelled: DataFrame, text: str = "text", path: str = "source", label:
 
 
 def find_secrets(texts: DataFrame, trained: tuple[list[str], PipelineModel], text: str = "text", path: str = "source") -> DataFrame:
-    """``texts`` without the text, one row per candidate, with ``word`` (its place in the text),
-    ``candidate``, ``before``, ``after``, ``probability`` and ``is_secret``.
+    """``texts`` without the text, one row per candidate, with ``word``, ``place``, ``candidate``,
+    ``before`` and ``after`` as in :func:`candidates`, ``probability`` and ``is_secret``.
 
     False alarms stay in the result with ``is_secret`` false. Null and empty texts have no
     candidates; a null path tells nothing. Columns with these names are replaced."""

@@ -194,3 +194,15 @@ def test_secrets_apart_from_false_alarms(spark):
     assert len(found) == 100 and sum(r.is_secret == bool(r.truth) for r in found) >= 95
     nothing = spark.createDataFrame([(1, None, None), (2, "a", "")], "doc_id long, source string, text string")
     assert secrets.find_secrets(nothing, trained).count() == 0
+
+
+def test_every_secret_of_a_text_without_blanks(spark):
+    one, two = (hashlib.sha1(x).hexdigest() for x in (b"1", b"2"))  # made-up secrets
+    rows = [(1, f'{{"path":"com/some-long-path-name","token":"{one}","access_key_of_service":"{two}"}}'),
+            (2, f"ka lo {one},{two} mi"), (3, "com/some-long-path-name,1"), (4, None)]
+    found = secrets.candidates(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id", "word", "place").collect()
+    assert [tuple(r) for r in found] == [
+        (1, 0, 1, one, 'com/some-long-path-name","token":"', '","'), (1, 0, 3, two, 'access_key_of_service":"', ""),
+        (2, 2, 0, one, "ka lo ", ","), (2, 2, 1, two, one + ",", "mi")]
+    long = spark.createDataFrame([(1, f'"{one}",' * 20_000 + "1," * 500_000)], "doc_id long, text string")
+    assert secrets.candidates(long).count() == 20_000
