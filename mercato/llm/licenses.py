@@ -4,7 +4,8 @@ The templates' three-word runs are winnowed: of every few neighbouring runs, the
 lowest hash is a fingerprint. An inverted index of these fingerprints picks the candidates, a
 template and the place where it would start in a document. Each candidate is then aligned with
 the document word by word within a narrow band, which gives the share of the template that is
-there and the passage that it covers.
+there and the passage that it covers. Short notices aren't aligned but must occur word for word.
+Of templates that fit the same passage, the one with the most words in common stays.
 
 The index holds the templates only, so it is small and goes to every task. Documents are read
 once and never shuffled. Equal surroundings are aligned once per task.
@@ -12,6 +13,8 @@ once and never shuffled. Equal surroundings are aligned once per task.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -19,32 +22,76 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from mercato.llm.license_texts import TEMPLATES
+from mercato.llm.license_texts import TELLING, TEMPLATES
 from mercato.llm.words import LETTERS, documents, find_words, map_texts, text_buffer
 from mercato.sources import read_table
 
 #: Words in a fingerprint, runs that compete for one, and words that an alignment may shift.
 RUN, WINNOW, BAND = 3, 3, 8
 COVERAGE = 0.8
+#: Share of a longer text's fingerprints that must lie in place before it is aligned.
+IN_PLACE, LONGER = 0.1, 50
+#: What makes another name or version of the words before it, as in MIT-0 or 2.1.
+_GOES_ON = re.compile(rb"-[A-Za-z0-9]|\.[1-9]")
+
+
+def _holds(words: bytes, phrase: bytes) -> bool:
+    at = words.find(phrase)
+    while at % 8 and at >= 0:
+        at = words.find(phrase, at + 1)
+    return at >= 0
+
+
+def _hashes(texts: list[str]) -> list[np.ndarray]:
+    words = find_words(*text_buffer(pa.array(texts, pa.string())), LETTERS)
+    return [words.hashes[low:high] for low, high in zip(words.first, words.first[1:])]
 
 
 class Index:
     """Templates as word hashes, with their fingerprints and where in a template each lies."""
 
-    def __init__(self, templates: dict[tuple[str, str], str]):
-        self.names = list(templates)
-        words = find_words(*text_buffer(pa.array(list(templates.values()), pa.string())), LETTERS)
+    def __init__(self, templates: dict[tuple[str, str], str | tuple[str, ...]]):
+        flat = [(name, text, isinstance(texts, tuple)) for name, texts in templates.items()
+                for text in (texts if isinstance(texts, tuple) else (texts,))]
+        self.names, self.exact = [f[0] for f in flat], [f[2] for f in flat]
+        words = find_words(*text_buffer(pa.array([f[1] for f in flat], pa.string())), LETTERS)
         runs = words.windows(RUN)
+        # One run finds an exact wording: the one that the fewest wordings share.
+        sharing = Counter(run for i in np.flatnonzero(self.exact) for run in runs[words.first[i]:max(words.first[i + 1] - RUN + 1, words.first[i])].tolist())
         self.words, marks = [], set()
         for i, (low, high) in enumerate(zip(words.first, words.first[1:])):
             self.words.append(words.hashes[low:high])
             last = max(high - RUN + 1, low)
+            if self.exact[i]:
+                if last > low:
+                    best = min(range(low, last), key=lambda at: sharing[int(runs[at])])
+                    marks.add((int(runs[best]), i, best - int(low)))
+                continue
             for at in range(low, max(last - WINNOW + 1, low + (last > low))):
                 best = at + int(np.argmin(runs[at:min(at + WINNOW, last)]))
                 marks.add((int(runs[best]), i, best - int(low)))
         marks = sorted(marks)
         self.hashes = np.array([m[0] for m in marks], np.uint64)
         self.template, self.place = (np.array([m[k] for m in marks], np.int64) for k in (1, 2))
+        size = np.array([len(w) for w in self.words], np.int64)
+        self.band = BAND + size // 200
+        self.least = np.where(size > LONGER, np.bincount(self.template, minlength=len(size)) * IN_PLACE, 1)
+        self.phrases = [p.tobytes() for p in _hashes(list(TELLING))]
+        self.telling = [None if e else self.told(w.tobytes()) for w, e in zip(self.words, self.exact)]
+
+    def told(self, words: bytes) -> list[bool]:
+        """Which of the telling phrases the words hold."""
+        return [_holds(words, p) for p in self.phrases]
+
+    def likely(self, doc: np.ndarray, template: np.ndarray, start: np.ndarray) -> np.ndarray:
+        """The candidates that enough others agree with on about where the template starts, by
+        document and template, and those first that most agree with exactly."""
+        # Documents follow each other, so a start tells the document too.
+        key = template * (1 << 40) + start
+        sorted_keys = np.sort(key)
+        agree = lambda within: np.searchsorted(sorted_keys, key + within, "right") - np.searchsorted(sorted_keys, key - within, "left")
+        near, order = agree(self.band[template]), np.lexsort((start, -agree(0), template, doc))
+        return order[(near >= self.least[template])[order]]
 
     def candidates(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each run that is a fingerprint: its number, the template and the place there."""
@@ -56,15 +103,15 @@ class Index:
 
 
 @lru_cache(maxsize=20_000)
-def align(template: bytes, text: bytes) -> tuple[int, int, int]:
+def align(template: bytes, text: bytes, band: int = BAND) -> tuple[int, int, int]:
     """Best local alignment of two sequences of word hashes within a band around a shift of
-    ``BAND``: words in common, and first and last-plus-one word of the passage in ``text``.
+    ``band``: words in common, and first and last-plus-one word of the passage in ``text``.
     A common word counts 1; a replaced, missing or added one costs a half."""
     a, b = np.frombuffer(template, np.uint64).tolist(), np.frombuffer(text, np.uint64).tolist()
     best, above = (0, 0, 0, 0), {}
     for i, word in enumerate(a):
         row = {}
-        for j in range(i, min(i + 2 * BAND + 1, len(b))):
+        for j in range(i, min(i + 2 * band + 1, len(b))):
             score, common, start = above.get(j - 1, (0, 0, j))
             same = word == b[j]
             cell = (score + 1, common + 1, start) if same else (score - 0.5, common, start)
@@ -77,12 +124,15 @@ def align(template: bytes, text: bytes) -> tuple[int, int, int]:
     return best[1], best[2], best[3]
 
 
-def find_licenses(docs: DataFrame, id: str = "doc_id", text: str = "text", templates: dict[tuple[str, str], str] = TEMPLATES,
+def find_licenses(docs: DataFrame, id: str = "doc_id", text: str = "text", templates: dict[tuple[str, str], str | tuple[str, ...]] = TEMPLATES,
                   coverage: float = COVERAGE) -> DataFrame:
     """One row per passage that holds at least ``coverage`` of a template's words in order: the
     row's id, ``license``, ``kind``, ``coverage``, ``first_word`` and ``n_words`` of the passage,
     and the ``passage`` itself.
 
+    A template that is a tuple lists wordings, of which one must be there in full; others must
+    agree with the passage in the phrases that tell licences apart. Passages don't overlap by half.
+
     Words are runs of letters and digits; case doesn't count. A template that occurs several
     times has several rows. Null and empty texts have none. Templates of fewer than three words
     are never found."""
@@ -92,21 +142,44 @@ def find_licenses(docs: DataFrame, id: str = "doc_id", text: str = "text", templ
         index = shared.value
         for batch, words in documents(batches, text, LETTERS):
             at, template, place = index.candidates(np.where(words.room >= RUN, words.windows(RUN), 0))
-            rows, ends = [], {}
+            found, tried = {}, {}
             doc = np.searchsorted(words.first, at, "right") - 1
-            for d, t, start, a in sorted(zip(doc.tolist(), template.tolist(), (at - place).tolist(), at.tolist())):
-                if a < ends.get((d, t), 0):
-                    continue  # inside a passage that is already found
-                low = max(start - BAND, int(words.first[d]))
-                high = min(start + len(index.words[t]) + BAND, int(words.first[d + 1]))
-                pad = np.zeros(low - (start - BAND), np.uint64)
-                common, first, last = align(index.words[t].tobytes(), np.concatenate([pad, words.hashes[low:high]]).tobytes())
-                share = common / len(index.words[t])
-                if share >= coverage:
-                    first, last = start - BAND + first, start - BAND + last
-                    ends[d, t] = last
-                    rows.append((batch.column(id)[d].as_py(), *index.names[t], share, first - int(words.first[d]), last - first,
-                                 words.data[words.starts[first]:words.ends[last - 1]].tobytes().decode()))
+            likely = index.likely(doc, template, at - place)
+            for d, t, start in zip(*(x[likely].tolist() for x in (doc, template, at - place))):
+                own, name, band = index.words[t], index.names[t], int(index.band[t])
+                before = tried.setdefault((d, t), [])
+                if any(abs(start - b) <= (0 if index.exact[t] else band // 2) for b in before):
+                    continue  # that alignment covered this one
+                before.append(start)
+                if index.exact[t]:
+                    first, last, common = start, start + len(own), len(own)
+                    if first < words.first[d] or not np.array_equal(words.hashes[first:last], own):
+                        continue
+                    after = words.data[words.ends[last - 1]:min(words.ends[last - 1] + 2, words.offsets[d + 1])].tobytes()
+                    if _GOES_ON.match(after):
+                        continue
+                    if after.startswith(b"+"):
+                        name = (name[0].replace("-only", "-or-later"), name[1])
+                else:
+                    low = max(start - band, int(words.first[d]))
+                    high = min(start + len(own) + band, int(words.first[d + 1]))
+                    around = index.told(words.hashes[low:high].tobytes())
+                    if any(own_has and not has for own_has, has in zip(index.telling[t], around)):
+                        continue
+                    pad = np.zeros(low - (start - band), np.uint64)
+                    common, first, last = align(own.tobytes(), np.concatenate([pad, words.hashes[low:high]]).tobytes(), band)
+                    first, last = start - band + first, start - band + last
+                    if common / len(own) < coverage or index.told(words.hashes[first:last].tobytes()) != index.telling[t]:
+                        continue
+                found.setdefault(d, []).append((-common, -common / len(own), first, last, name))
+            rows = []
+            for d, passages in found.items():
+                kept = []
+                for common, share, first, last, name in sorted(passages):
+                    if all(2 * (min(last, k[1]) - max(first, k[0])) < last - first for k in kept):
+                        kept.append((first, last))
+                        rows.append((batch.column(id)[d].as_py(), *name, -share, first - int(words.first[d]), last - first,
+                                     words.data[words.starts[first]:words.ends[last - 1]].tobytes().decode()))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[k] for r in rows], kind) for k, kind in enumerate((
                     batch.schema.field(id).type, pa.string(), pa.string(), pa.float64(), pa.int64(), pa.int64(), pa.string()))],

@@ -182,6 +182,25 @@ def test_licenses_with_changes(spark):
     assert 0.95 < got[1].coverage < 1 and got[2].coverage == 1
 
 
+def test_licenses_that_differ_by_a_word(spark):
+    expected = {
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0-only",
+        "Licensed under the GNU General Public License, version 3.0 or later": "GPL-3.0-or-later",
+        "released under the GNU Lesser General Public License v2.1": "LGPL-2.1-only", "licensed under GPLv3+": "GPL-3.0-or-later",
+        "Licensed under CC BY-NC 3.0": "CC-BY-NC-3.0", "Licensed under CC BY-NC-ND 4.0.": "CC-BY-NC-ND-4.0",
+        "https://creativecommons.org/licenses/by-sa/4.0/": "CC-BY-SA-4.0", "SPDX-License-Identifier: MIT": "MIT",
+        "SPDX-License-Identifier: MIT-1": None, "Licensed under the GNU General Public License, version 2.7": None}
+    for (name, kind), text in licenses.TEMPLATES.items():
+        if kind in ("text", "header"):
+            expected["ka lo " + text.replace("without", "lacking", 1) + " mi té"] = name
+    rows = spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string").repartition(4)
+    got = collections.defaultdict(list)
+    for r in licenses.find_licenses(rows).collect():
+        got[r.doc_id].append(r.license)
+    wrong = {text[:60]: (name, got[i]) for i, (text, name) in enumerate(expected.items()) if got[i] != [name] * (name is not None)}
+    assert not wrong
+
+
 def test_secrets_apart_from_false_alarms(spark):
     rows = []
     for i in range(400):  # made-up findings
