@@ -9,7 +9,8 @@ from itertools import product
 from pkgutil import get_data
 
 #: Texts that lie in ``legal/``.
-FILES = ()
+FILES = ("AGPL-3.0-only", "Apache-2.0", "CC-BY-4.0", "CC-BY-SA-4.0", "CC0-1.0", "GPL-1.0-only", "GPL-2.0-only", "GPL-3.0-only",
+         "LGPL-2.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-1.1", "MPL-2.0", "OFL-1.1", "Unlicense")
 
 _BSD_START = """
 Redistribution and use in source and binary forms, with or without modification, are permitted
