@@ -85,7 +85,9 @@ def export_warc(archived: DataFrame, path: str, compression: str = "gzip") -> No
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive all pages, read the archive back and describe each page's record."""
+    """Archive all pages, read the archive back and describe each page's record, with the digest of the
+    whole record as rebuilt from the archive."""
     found = read_archive(*write_archive(read_table(spark, folder, "pages")))
     return found.select(F.col("id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
-                        F.col("refers_to").cast("long").alias("refers_to"))
+                        F.col("refers_to").cast("long").alias("refers_to"),
+                        F.sha2("record", 256).alias("record_sha256"))

@@ -2,6 +2,7 @@
 
 import base64
 import collections
+import gzip
 import hashlib
 import os
 import random
@@ -143,6 +144,25 @@ def test_archive_returns_exact_records(spark):
     assert {r.id for r in large.where("record_type = 'revisit'").collect()} == {"1"}
 
 
+def test_archive_as_warc_files(spark, tmp_path):
+    pages = [(1, "http://a.example/", "<p>é</p>"), (2, "b", "<p>é</p>"), (3, "c", None), (4, "d", "a\r\n\r\nWARC/1.1\r\n")]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    archived = warc.read_archive(*warc.write_archive(spark.read.parquet(str(tmp_path / "pages.parquet"))))
+    warc.export_warc(archived, str(tmp_path / "warc"))
+    records = []
+    for file in (tmp_path / "warc").glob("part-*.gz"):
+        data = gzip.decompress(file.read_bytes())
+        while data:
+            head = data.index(b"\r\n\r\n") + 4
+            size = head + int(re.search(rb"\r\nContent-Length: (\d+)\r\n\r\n", data[:head])[1])
+            assert data.startswith(b"WARC/1.1\r\n") and data[size:size + 4] == b"\r\n\r\n"
+            records.append(data[:size])
+            data = data[size + 4:]
+    assert sorted(records) == sorted(bytes(r.record) for r in archived.collect()) and len(records) == 4
+    described = warc.archived_pages(spark, str(tmp_path)).collect()
+    assert {r.record_sha256 for r in described} == {hashlib.sha256(r).hexdigest() for r in records}
+
+
 def test_shards_are_even_and_mostly_stay(spark):
     rows = spark.range(3001).selectExpr("nullif(id, 5) key", "id place")
     before = sharding.assign_shards(rows, "key", 7).collect()
