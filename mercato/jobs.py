@@ -9,17 +9,21 @@ kept per session and raw folder, so a sequence of jobs builds each table once.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from mercato.operators.ordering import sort_rows, sorted_nulls_last, with_positions
 from mercato.plans import checks as C
 from mercato.plans import gold as G
 from mercato.plans import operations as O
 from mercato.plans import profiles as P
 from mercato.plans import reports as R
+from mercato.plans import sellers as V
 from mercato.plans import silver as S
 from mercato.plans.lake import Lake
 from mercato.schemas import BRONZE_TABLES, GOLD_TABLES, SILVER_OF, TEXT_TIMESTAMPS
-from mercato.session import shared_work_dir, written
+from mercato.session import shared_work_dir
 
 _LAKES: dict[tuple[str, str], Lake] = {}
 
@@ -386,7 +390,7 @@ WAREHOUSE_DATABASE = "mercato_gold"
 
 
 def catalog_warehouse(spark: SparkSession, location: str, database: str = WAREHOUSE_DATABASE):
-    """The session catalog as warehouse: one Parquet-backed table per gold table."""
+    """The session catalog as warehouse: readers find each gold table as a view of its newest version."""
     from mercato.plans.publish import CatalogWarehouse
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
     return CatalogWarehouse(location=location, database=database)
@@ -401,38 +405,61 @@ def load_gold_warehouse(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 
 def run_medallion_refresh(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    import uuid
-
     from mercato.plans.pipeline import run_medallion
-    root = f"{shared_work_dir(spark)}/mercato-refresh"
-    run_id = uuid.uuid4().hex
-    warehouse = catalog_warehouse(spark, f"{root}/{run_id}/warehouse")
-    return run_medallion(spark, bronze_dir, root, run_id, warehouse=warehouse)
+    lake = Lake(spark, bronze_dir, f"{shared_work_dir(spark)}/mercato-refresh")
+    return run_medallion(lake, catalog_warehouse(spark, f"{lake.run_dir}/warehouse"))
 
 
 def restart_medallion_after_stop(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    """A refresh stopped after the first gold table, then resumed from its markers."""
-    import uuid
-
+    """A refresh stopped after the first gold table, then resumed from the tables it completed."""
     from mercato.plans.pipeline import StoppedEarly, run_medallion
-    root = f"{shared_work_dir(spark)}/mercato-refresh"
-    run_id = uuid.uuid4().hex
+    root, run_id = f"{shared_work_dir(spark)}/mercato-refresh", uuid.uuid4().hex
     warehouse = catalog_warehouse(spark, f"{root}/{run_id}/warehouse")
     try:
-        run_medallion(spark, bronze_dir, root, run_id, warehouse=warehouse, stop_after="gold/dim_customers")
+        run_medallion(Lake(spark, bronze_dir, root, run_id), warehouse, stop_after="gold/dim_customers")
     except StoppedEarly:
         pass
-    return run_medallion(spark, bronze_dir, root, run_id, warehouse=warehouse)
+    return run_medallion(Lake(spark, bronze_dir, root, run_id), warehouse)
 
 
 def gold_build_report(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Build the gold tables and write, beside them, their rows and unmatched look-ups."""
     lake = lake_for(spark, bronze_dir)
-    return written(G.build_report({t: lake.silver(s) for t, s in G.SOURCE_OF.items()}, _gold_tables(lake)), "gold-build-report")
+    report = G.build_report(spark, {t: lake.figures("gold", t) for t in GOLD_TABLES},
+                            {t: lake.figures("silver", s)["rows"] for t, s in G.SOURCE_OF.items()})
+    return lake.save("gold", "build_report", report)
+
+
+def sort_fact_orders(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Write the order fact in purchase order and number the orders from the oldest and from the newest on.
+    Orders without a purchase time come last either way."""
+    lake = lake_for(spark, bronze_dir)
+    time, orders = ["order_purchase_timestamp"], lake.gold("fact_orders")
+    oldest = lake.save("gold", "fact_orders_by_purchase", sort_rows(orders, sorted_nulls_last(time, True, ["order_id"])))
+    newest = lake.save("gold", "orders_newest_first", sort_rows(
+        orders.select("order_id", *time), sorted_nulls_last(time, False, ["order_id"])))
+    return with_positions(oldest, "oldest_first").select("order_id", *time, "oldest_first").join(
+        with_positions(newest, "newest_first").select("order_id", "newest_first"), "order_id")
 
 
 # Operations.
 
+def seller_history_at_purchase(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    lake = lake_for(spark, bronze_dir)
+    return V.seller_history_at_purchase(lake.silver("orders"), lake.silver("order_items"), lake.bronze("order_reviews"))
+
+
+def late_delivery_causes(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    lake = lake_for(spark, bronze_dir)
+    return V.late_delivery_causes(lake.silver("orders"), lake.silver("order_items"))
+
+
+def customer_value_by_first_channel(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    lake = lake_for(spark, bronze_dir)
+    return V.customer_value_by_first_channel(lake.bronze("customers_info"), lake.silver("orders"), lake.bronze("order_items"),
+                                             lake.bronze("order_checkouts"))
+
+
 def complaint_terms(spark: SparkSession, bronze_dir: str) -> DataFrame:
     return O.complaint_terms(lake_for(spark, bronze_dir).silver("reviews"))
 

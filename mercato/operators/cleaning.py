@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions.text import replace_whole
+from mercato.session import written
 
 
 def project(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
@@ -42,17 +43,6 @@ def filter_positive(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     return df.where(cond)
 
 
-def drop_nulls(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Drop rows with a null in any listed column."""
-    return df.na.drop(how="any", subset=list(cols))
-
-
-def flag_null(df: DataFrame, col: str, flag: str, negate: bool = False) -> DataFrame:
-    """Store ``col IS NULL`` (or ``IS NOT NULL`` with ``negate``) as a boolean column."""
-    c = F.col(col)
-    return df.withColumn(flag, c.isNotNull() if negate else c.isNull())
-
-
 def flag_missing_when(df: DataFrame, cond: Column, required: Sequence[str], flag: str) -> DataFrame:
     """True when ``cond`` holds and any ``required`` column is null; false otherwise,
     also when ``cond`` is null."""
@@ -67,19 +57,32 @@ def fill_constant(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in values.items()})
 
 
-def fill_from_column(df: DataFrame, col: str, fallback: str) -> DataFrame:
-    """Replace nulls of ``col`` by the value of ``fallback`` in the same row."""
-    return df.withColumn(col, F.coalesce(F.col(col), F.col(fallback)))
+def column_medians(df: DataFrame, cols: Sequence[str], accuracy: int = 10_000) -> DataFrame:
+    """One row: the exact median (mean of the two middle values for an even count) of each column's
+    non-null values; null for a column with none.
+
+    The middle is selected, not sorted for. A quantile summary, which is never off by more than one
+    ``accuracy``-th of the rows, gives two values with the middle between them. A second pass counts
+    the rows below, and only the few distinct values in between are put in order."""
+    near = [F.lit(0.5 - 3 / accuracy), F.lit(0.5 + 3 / accuracy)]
+    bounds = df.agg(*[F.struct(F.count(c).alias("n"), F.percentile_approx(F.col(c).cast("double"), F.array(*near), accuracy).alias("near"))
+                      .alias(f"__bounds{i}") for i, c in enumerate(cols)])
 
+    def entry(i: int, c: str) -> Column:
+        value, low, high = F.col(c).cast("double"), F.get(f"__bounds{i}.near", F.lit(0)), F.get(f"__bounds{i}.near", F.lit(1))
+        return F.when(value <= high, F.struct(F.lit(i).alias("column"), F.col(f"__bounds{i}.n").alias("n"), F.when(value >= low, value).alias("value")))
 
-def column_medians(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """One row: the exact median (mean of the two middle values for an even count) of each
-    column's non-null values; null for a column with none.
+    found = F.filter(F.array(*[entry(i, c) for i, c in enumerate(cols)]), lambda e: e.isNotNull())
+    # One row of bounds; values below them are counted together, as null.
+    counts = df.select(*cols).crossJoin(F.broadcast(bounds)).select(F.inline(found)).groupBy("column", "n", "value").agg(F.count("*").alias("rows"))
+    upto = F.sum("rows").over(Window.partitionBy("column").orderBy(F.col("value").asc_nulls_first()))
+    ranked = counts.withColumn("upto", upto)
 
-    Spark's exact percentile keeps one counter per distinct value, which suits measures with
-    few distinct values; a column with billions of distinct values needs
-    ``percentile_approx`` instead."""
-    return df.agg(*[F.median(F.col(c)).cast("double").alias(c) for c in cols])
+    def holds(rank: Column) -> Column:
+        return ((rank > F.col("upto") - F.col("rows")) & (rank <= F.col("upto"))).cast("int")
+
+    middle = F.col("value") * (holds(F.floor((F.col("n") + 1) / 2)) + holds(F.floor(F.col("n") / 2) + 1)) / 2
+    return ranked.agg(*[F.sum(F.when(F.col("column") == i, middle)).alias(c) for i, c in enumerate(cols)])
 
 
 def fill_median(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -92,6 +95,18 @@ def fill_median(df: DataFrame, cols: Sequence[str]) -> DataFrame:
               .drop(*[f"__median_{c}" for c in cols])
 
 
+def clean_spellings(df: DataFrame, col: str, cleaned: Callable[[str], Column], among: DataFrame | None = None) -> DataFrame:
+    """Apply ``cleaned`` to each distinct value of ``col`` once, and put the results in its place.
+
+    Meant for costly functions of columns with few spellings, such as names of places. The spellings
+    are written as a table first, so the planner knows whether they are few enough to be broadcast.
+    ``among`` may name a table that holds them all and is cheaper to read than ``df``."""
+    spellings = written((df if among is None else among).select(F.col(col).alias("__spelling")).where("__spelling is not null").distinct()
+                        .select("__spelling", cleaned("__spelling").alias("__cleaned")), "spellings")
+    joined = df.join(spellings, F.col(col) == F.col("__spelling"), "left")
+    return joined.withColumn(col, F.col("__cleaned")).drop("__spelling", "__cleaned")
+
+
 def replace_values(df: DataFrame, col: str, mapping: Mapping[str, str]) -> DataFrame:
     """Whole-value replacement in one pass; other values are unchanged."""
     return df.withColumn(col, replace_whole(col, mapping))

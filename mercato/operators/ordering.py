@@ -1,8 +1,10 @@
-"""Operators over file order."""
+"""Order at scale: sorted tables, positions, and running figures that no single task computes."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -29,3 +31,43 @@ def running_max_before(df: DataFrame, order_col: str, value_col: str, out: str,
     joined = rows.join(earlier, rows["__block"] == earlier["__blk"], "left")
     return joined.withColumn(out, F.greatest("__inside", "__before_block")) \
         .drop("__block", "__blk", "__inside", "__before_block")
+
+
+def sorted_nulls_last(by: Sequence[str], ascending: bool = True, then: Sequence[str] = ()) -> list[Column]:
+    """Sort keys with nulls last in both directions; ties go by ``then``, ascending."""
+    return [F.col(c).asc_nulls_last() if ascending else F.col(c).desc_nulls_last() for c in by] + [F.col(c).asc_nulls_last() for c in then]
+
+
+def sort_rows(df: DataFrame, order: Sequence[Column], parts: int | None = None) -> DataFrame:
+    """The whole table in order, from its first partition to its last.
+
+    Each task sorts one range of the keys. Written as Parquet, every file and row group then covers a
+    narrow range, and a filter on the first key skips all others. ``parts`` is the number of ranges."""
+    ranges = df.repartitionByRange(parts, *order) if parts else df.repartitionByRange(*order)
+    return ranges.sortWithinPartitions(*order)
+
+
+def with_positions(table: DataFrame, name: str) -> DataFrame:
+    """Add each row's position from 1 in a table read straight from files, by file name and row.
+
+    Only one row a file is gathered: the number of rows in the files before it."""
+    rows = table.select("*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__row"))
+    counts = rows.groupBy("__file").agg(F.count("*").alias("__n"))
+    before = F.sum("__n").over(Window.orderBy("__file").rowsBetween(Window.unboundedPreceding, -1))
+    counts = counts.select("__file", F.coalesce(before, F.lit(0)).alias("__before"))
+    return rows.join(counts, "__file").select(*table.columns, (F.col("__before") + F.col("__row") + 1).alias(name))
+
+
+def totals_before(events: DataFrame, key: str, time: str, values: Sequence[str]) -> DataFrame:
+    """For each ``key`` and ``time`` in ``events``, the sums of ``values`` over the key's strictly earlier events.
+
+    Sums are taken within each day, and over the days before it. So a key with a large share of all
+    events is spread over as many tasks as it has days."""
+    moments = events.groupBy(key, time).agg(*[F.sum(v).alias(v) for v in values]).withColumn("__day", F.to_date(time))
+    earlier = (Window.unboundedPreceding, -1)
+    days = moments.groupBy(key, "__day").agg(*[F.sum(v).alias(v) for v in values])
+    before = Window.partitionBy(key).orderBy("__day").rowsBetween(*earlier)
+    days = days.select(key, "__day", *[F.coalesce(F.sum(v).over(before), F.lit(0)).alias(f"__{v}") for v in values])
+    within = Window.partitionBy(key, "__day").orderBy(time).rowsBetween(*earlier)
+    moments = moments.select(key, time, "__day", *[F.coalesce(F.sum(v).over(within), F.lit(0)).alias(v) for v in values])
+    return moments.join(days, [key, "__day"]).select(key, time, *[(F.col(v) + F.col(f"__{v}")).alias(v) for v in values])

@@ -42,11 +42,6 @@ def surplus_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     return counts.agg(F.coalesce(F.sum(F.col("__n") - 1), F.lit(0)).cast("bigint").alias("surplus"))
 
 
-def count_duplicates(df: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-    """Surplus copies of whole rows, or of ``keys`` when given."""
-    return surplus_rows(df, keys)
-
-
 def profile_cardinality(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Exact distinct non-null values per column, one row per column."""
     cols = list(cols or df.columns)

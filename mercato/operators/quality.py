@@ -1,34 +1,58 @@
 """Data-quality rules and suites.
 
 A rule yields a violation count; a suite runs all its rules without stopping and reports
-``check, violations, status``. Row-level rules of one table are fused into a single
-aggregate pass; uniqueness rules are grouped counts; schema rules read no data.
+``check, violations, status``. Any number of suites run as one job: each table is scanned once,
+and each row gives an entry for every rule that it matters to. Entries are counted by rule and
+key before and after a single shuffle, so uniqueness, foreign keys and row counts of all tables
+share it, and rules without a key shrink to one entry a task.
+
+Keys are compared by 128 bits of hash. Among 10**12 different keys, the chance that any two share
+them is below one in 10**14.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
-from typing import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
 from mercato.functions.text import normalize_text
-from mercato.operators.profiling import surplus_rows
 
 
 @dataclass(frozen=True)
 class Check:
-    """One rule. Exactly one of ``row_violation`` (a per-row condition, counted),
-    ``schema_violations`` (computed from the schema) or ``frame`` (a one-row DataFrame
-    with a ``violations`` column) is set."""
+    """One rule. ``violations`` is computed from the schema alone; otherwise ``entries`` gives tables with
+    a condition for the rows that count, their key (or None), and whether they count as the checked
+    table's (``own``) or the other's. ``total`` makes the violations of the rule from, for each key, the
+    number of own and other rows."""
 
     name: str
-    row_violation: Callable[[DataFrame], Column] | None = None
-    schema_violations: Callable[[DataFrame], int] | None = None
-    frame: Callable[[DataFrame], DataFrame] | None = None
+    violations: Callable[[DataFrame], int] | None = None
+    entries: Callable[[DataFrame], Iterator[tuple[DataFrame, Column, Column | None, bool]]] | None = None
+    total: str = "rows"
+
+
+def _totals() -> dict[str, Column]:
+    """Violations of a rule, as aggregates over its keys."""
+    own, other = F.col("own"), F.col("other")
+    return {"rows": F.sum(own), "copies": F.sum(own - 1), "orphans": F.sum(F.when(other == 0, own).otherwise(0)),
+            "difference": F.abs(F.sum(own) - F.sum(other))}
+
+
+def _key(columns: Sequence[Column]) -> Column:
+    """Equal for equal values, nulls included, and else different."""
+    parts = [part for c in columns for part in (c.isNull(), c)]
+    return F.struct(F.xxhash64(F.lit(1), *parts).alias("a"), F.xxhash64(F.lit(2), *parts).alias("b"))
+
+
+def _rows(name: str, violated: Callable[[DataFrame], Column]) -> Check:
+    """A rule that each row keeps or breaks; a null condition keeps it."""
+    return Check(name, entries=lambda df: iter([(df, F.coalesce(violated(df), F.lit(False)), None, True)]))
 
 
 def check_not_null(name: str, cols: Sequence[str] | None = None) -> Check:
@@ -37,34 +61,35 @@ def check_not_null(name: str, cols: Sequence[str] | None = None) -> Check:
         for c in cols or df.columns:
             any_null = any_null | F.col(c).isNull()
         return any_null
-    return Check(name, row_violation=cond)
+    return _rows(name, cond)
 
 
 def check_no_duplicate_rows(name: str) -> Check:
-    return Check(name, frame=lambda df: surplus_rows(df).select(F.col("surplus").alias("violations")))
+    return check_unique(name, None)
 
 
-def check_unique(name: str, keys: Sequence[str]) -> Check:
-    return Check(name, frame=lambda df: surplus_rows(df, keys).select(F.col("surplus").alias("violations")))
+def check_unique(name: str, keys: Sequence[str] | None) -> Check:
+    """Violations: rows beyond the first of each key (all columns when None); two nulls are equal."""
+    return Check(name, entries=lambda df: iter([(df, F.lit(True), _key([F.col(c) for c in keys or df.columns]), True)]), total="copies")
 
 
 def check_has_column(name: str, col: str) -> Check:
-    return Check(name, schema_violations=lambda df: 0 if col in df.columns else 1)
+    return Check(name, violations=lambda df: 0 if col in df.columns else 1)
 
 
 def check_lacks_substring(name: str, substring: str) -> Check:
-    return Check(name, schema_violations=lambda df: sum(substring in c for c in df.columns))
+    return Check(name, violations=lambda df: sum(substring in c for c in df.columns))
 
 
 def check_is_timestamp(name: str, col: str) -> Check:
     def count(df: DataFrame) -> int:
         ok = col in df.columns and isinstance(df.schema[col].dataType, (TimestampType, TimestampNTZType))
         return 0 if ok else 1
-    return Check(name, schema_violations=count)
+    return Check(name, violations=count)
 
 
 def check_length(name: str, col: str, n: int) -> Check:
-    return Check(name, row_violation=lambda df: ~F.length(F.col(col)).eqNullSafe(F.lit(n)))
+    return _rows(name, lambda df: ~F.length(F.col(col)).eqNullSafe(F.lit(n)))
 
 
 def check_range(name: str, cols: Sequence[str], lo: float | None = None, hi: float | None = None,
@@ -80,40 +105,36 @@ def check_range(name: str, cols: Sequence[str], lo: float | None = None, hi: flo
                 ok = ok & (F.col(c) <= hi)
             bad = bad | ~F.coalesce(ok, F.lit(allow_null))
         return bad
-    return Check(name, row_violation=cond)
+    return _rows(name, cond)
 
 
 def check_forbidden_values(name: str, col: str, values: Sequence[str]) -> Check:
-    return Check(name, row_violation=lambda df: F.coalesce(F.col(col).isin(list(values)), F.lit(False)))
+    return _rows(name, lambda df: F.coalesce(F.col(col).isin(list(values)), F.lit(False)))
 
 
 def check_forbidden_combination(name: str, cond: Column) -> Check:
-    return Check(name, row_violation=lambda df: F.coalesce(cond, F.lit(False)))
+    return _rows(name, lambda df: F.coalesce(cond, F.lit(False)))
 
 
 def check_normalized(name: str, col: str) -> Check:
-    return Check(name, row_violation=lambda df: ~F.coalesce(F.col(col) == normalize_text(col), F.lit(False)))
+    return _rows(name, lambda df: ~F.coalesce(F.col(col) == normalize_text(col), F.lit(False)))
 
 
 def check_time_order(name: str, earlier: str, later: str) -> Check:
-    return Check(name, row_violation=lambda df: F.coalesce(F.col(later) < F.col(earlier), F.lit(False)))
+    return _rows(name, lambda df: F.coalesce(F.col(later) < F.col(earlier), F.lit(False)))
 
 
 def check_row_count(name: str, other: DataFrame) -> Check:
-    def frame(df: DataFrame) -> DataFrame:
-        a = df.agg(F.count(F.lit(1)).alias("__a"))
-        b = other.agg(F.count(F.lit(1)).alias("__b"))
-        return a.crossJoin(b).select(F.abs(F.col("__a") - F.col("__b")).alias("violations"))
-    return Check(name, frame=frame)
+    """Violations: by how many rows the table differs from ``other``."""
+    return Check(name, entries=lambda df: iter([(df, F.lit(True), None, True), (other, F.lit(True), None, False)]), total="difference")
 
 
 def check_foreign_key(name: str, key: str, parent: DataFrame, parent_key: str | None = None) -> Check:
     """Violations: rows whose key is null or matches no parent row."""
-    def frame(df: DataFrame) -> DataFrame:
-        pk = parent.select(F.col(parent_key or key).alias("__pk")).distinct()
-        orphans = df.select(key).join(pk, F.col(key) == F.col("__pk"), "left_anti")
-        return orphans.agg(F.count(F.lit(1)).alias("violations"))
-    return Check(name, frame=frame)
+    def entries(df: DataFrame) -> Iterator[tuple[DataFrame, Column, Column | None, bool]]:
+        yield df, F.lit(True), _key([F.col(key).cast("string")]), True
+        yield parent, F.col(parent_key or key).isNotNull(), _key([F.col(parent_key or key).cast("string")]), False
+    return Check(name, entries=entries, total="orphans")
 
 
 @dataclass
@@ -124,28 +145,36 @@ class Suite:
 
     def run(self, df: DataFrame) -> DataFrame:
         """One row per rule in declaration order: ``check, violations, status``."""
-        spark = df.sparkSession
-        parts: list[DataFrame] = []
-        row_checks = [(i, c) for i, c in enumerate(self.checks) if c.row_violation is not None]
-        if row_checks:
-            row = df.agg(*[F.count_if(F.coalesce(c.row_violation(df), F.lit(False))).alias(f"__v{i}")
-                           for i, c in row_checks])
-            items = F.array(*[F.struct(F.lit(i).alias("__pos"), F.lit(c.name).alias("check"),
-                                       F.col(f"__v{i}").cast("bigint").alias("violations"))
-                              for i, c in row_checks])
-            parts.append(row.select(F.inline(items)))
-        schema_rows = [(i, c.name, int(c.schema_violations(df)))
-                       for i, c in enumerate(self.checks) if c.schema_violations is not None]
-        if schema_rows:
-            parts.append(spark.createDataFrame(schema_rows, "__pos int, check string, violations bigint"))
-        for i, c in enumerate(self.checks):
-            if c.frame is not None:
-                parts.append(c.frame(df).select(F.lit(i).alias("__pos"), F.lit(c.name).alias("check"),
-                                                F.col("violations").cast("bigint").alias("violations")))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out.select("__pos", "check", "violations", status(F.col("violations")).alias("status"))
+        return run_suites([("", df, self)]).drop("table_name")
+
+
+def run_suites(suites: Sequence[tuple[str, DataFrame, Suite]]) -> DataFrame:
+    """Run all rules of all suites, each over its table, in one job: ``table_name, check, violations,
+    status``, numbered in order by ``__pos``. Pass the same DataFrame object wherever a table recurs, and
+    it is scanned once."""
+    rules, scans = [], {}
+    for table_name, df, suite in suites:
+        for check in suite.checks:
+            at = len(rules)
+            fixed = check.violations(df) if check.violations else None
+            rules.append({"pos": at, "table_name": table_name, "check": check.name, "total": check.total, "fixed": fixed})
+            for table, counts, key, own in check.entries(df) if check.entries else ():
+                entry = F.struct(F.lit(at).alias("rule"), (key if key is not None else F.lit(None).cast("struct<a:bigint,b:bigint>")).alias("key"),
+                                 F.lit(int(own)).alias("own"), F.lit(int(not own)).alias("other"))
+                scans.setdefault(id(table), (table, []))[1].append(F.when(counts, entry))
+    kind = "array<struct<pos:int,table_name:string,check:string,total:string,fixed:bigint>>"
+    listed = suites[0][1].sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rules)), kind)))
+    violations = F.coalesce("fixed", F.lit(0)).cast("bigint")
+    if scans:
+        entries = reduce(DataFrame.union, [table.select(F.explode(F.filter(F.array(*found), lambda e: e.isNotNull())).alias("e")).select("e.*")
+                                           for table, found in scans.values()])
+        keys = entries.groupBy("rule", "key").agg(F.sum("own").alias("own"), F.sum("other").alias("other"))
+        totals = _totals()
+        counted = keys.groupBy("rule").agg(*[c.alias(f"_{name}") for name, c in totals.items()])
+        listed = listed.join(counted, F.col("pos") == F.col("rule"), "left")
+        found = F.coalesce(*[F.when(F.col("total") == name, F.col(f"_{name}")) for name in totals])
+        violations = F.coalesce("fixed", found, F.lit(0)).cast("bigint")
+    return listed.select(F.col("pos").alias("__pos"), "table_name", "check", violations.alias("violations"), status(violations).alias("status"))
 
 
 def status(violations: Column) -> Column:
@@ -157,16 +186,6 @@ def finish(report: DataFrame) -> DataFrame:
     return report.orderBy("__pos").drop("__pos")
 
 
-def validation_report(results: dict[str, DataFrame]) -> DataFrame:
-    """Combine suite results per table into ``table_name, check, violations, status``."""
-    out = None
-    for t, (name, r) in enumerate(results.items()):
-        part = r.select(F.lit(t).alias("__table_pos"), F.lit(name).alias("table_name"),
-                        "__pos", "check", "violations", "status")
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
 def summarize(report: DataFrame) -> DataFrame:
     """Totals of a report: ``checks, passed, failed``."""
     return report.agg(F.count(F.lit(1)).alias("checks"),

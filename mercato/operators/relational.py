@@ -31,14 +31,6 @@ def left_join_keys(df: DataFrame, right: DataFrame, left_on: str, right_on: str)
     return df.join(right, df[left_on] == right[right_on], "left")
 
 
-def aggregate_then_join(parent: DataFrame, child: DataFrame, on: str | Sequence[str],
-                        aggs: Sequence[Column]) -> DataFrame:
-    """Collapse ``child`` to the parent's grain, then left join: the parent's row count is
-    kept, and childless parents get null aggregates (not 0)."""
-    keys = [on] if isinstance(on, str) else list(on)
-    return parent.join(child.groupBy(*keys).agg(*aggs), keys, "left")
-
-
 def lookup_with_fallback(df: DataFrame, mapping: DataFrame, on: str, value: str, out: str) -> DataFrame:
     """Translate ``on`` through ``mapping`` into ``out``; a miss keeps the source value."""
     m = mapping.select(F.col(on).alias("__lookup_key"), F.col(value).alias("__lookup_value"))
@@ -48,17 +40,11 @@ def lookup_with_fallback(df: DataFrame, mapping: DataFrame, on: str, value: str,
 
 
 def find_orphans(df: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None) -> DataFrame:
-    """Rows of ``df`` whose non-null ``key`` matches no parent row (anti join)."""
+    """Rows of ``df`` whose ``key`` is null or matches no parent row (anti join)."""
     pk = parent.select(F.col(parent_key or key).alias("__parent_key")).distinct()
     return df.join(pk, df[key] == pk["__parent_key"], "left_anti")
 
 
-def find_matches(df: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None) -> DataFrame:
-    """Rows of ``df`` whose key matches a parent row (semi join)."""
-    pk = parent.select(F.col(parent_key or key).alias("__parent_key"))
-    return df.join(pk, df[key] == pk["__parent_key"], "left_semi")
-
-
 def join_audit(df: DataFrame, right: DataFrame, on: str, name: str) -> DataFrame:
     """One row: rows before and after a left join on ``on``, and rows left unmatched
     (a null key included). A key that ``right`` repeats makes ``rows_after`` the larger."""

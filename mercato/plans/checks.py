@@ -121,66 +121,57 @@ def check_silver(name: str, table: DataFrame) -> DataFrame:
     return Q.finish(SILVER_SUITES[name]().run(table))
 
 
-def _concat(parts: list[DataFrame]) -> DataFrame:
-    out = None
-    offset = 0
-    for p in parts:
-        shifted = p.withColumn("__pos", F.col("__pos") + offset)
-        offset += 100
-        out = shifted if out is None else out.unionByName(shifted)
-    return out
-
-
-def gold_customers_orders_results(dim_customers: DataFrame, fact_orders: DataFrame, orders: DataFrame) -> DataFrame:
-    dc = Q.Suite([Q.check_unique("dim_customers_id_unique", ["customer_id"])]).run(dim_customers)
-    fo = Q.Suite([
-        Q.check_unique("fact_orders_id_unique", ["order_id"]),
-        Q.check_row_count("fact_orders_row_count", orders),
-        Q.check_foreign_key("fact_orders_customer_exists", "customer_id", dim_customers),
-        Q.check_range("total_price_non_negative", ["total_price"], lo=0, allow_null=True),
-        Q.check_range("total_freight_non_negative", ["total_freight"], lo=0, allow_null=True),
-        Q.check_range("total_payment_value_non_negative", ["total_payment_value"], lo=0, allow_null=True),
-    ]).run(fact_orders)
-    return _concat([dc, fo])
-
-
-def gold_products_sellers_items_results(dim_products: DataFrame, dim_sellers: DataFrame, fact_order_items: DataFrame,
-                                        dim_customers: DataFrame, order_items: DataFrame) -> DataFrame:
-    dp = Q.Suite([
-        Q.check_unique("dim_products_id_unique", ["product_id"]),
-        Q.check_not_null("english_category_not_null", ["product_category_name_english"]),
-    ]).run(dim_products)
-    ds = Q.Suite([Q.check_unique("dim_sellers_id_unique", ["seller_id"])]).run(dim_sellers)
-    fi = Q.Suite([
-        Q.check_row_count("fact_order_items_row_count", order_items),
-        Q.check_foreign_key("item_customer_exists", "customer_id", dim_customers),
-        Q.check_foreign_key("item_seller_exists", "seller_id", dim_sellers),
-        Q.check_range("item_price_positive", ["price"], lo=0, lo_strict=True),
-        Q.check_range("item_freight_non_negative", ["freight_value"], lo=0),
-    ]).run(fact_order_items)
-    return _concat([dp, ds, fi])
+def customers_orders_suites(dim_customers: DataFrame, fact_orders: DataFrame, orders: DataFrame) -> list[tuple[str, DataFrame, Q.Suite]]:
+    return [
+        ("gold", dim_customers, Q.Suite([Q.check_unique("dim_customers_id_unique", ["customer_id"])])),
+        ("gold", fact_orders, Q.Suite([
+            Q.check_unique("fact_orders_id_unique", ["order_id"]),
+            Q.check_row_count("fact_orders_row_count", orders),
+            Q.check_foreign_key("fact_orders_customer_exists", "customer_id", dim_customers),
+            Q.check_range("total_price_non_negative", ["total_price"], lo=0, allow_null=True),
+            Q.check_range("total_freight_non_negative", ["total_freight"], lo=0, allow_null=True),
+            Q.check_range("total_payment_value_non_negative", ["total_payment_value"], lo=0, allow_null=True),
+        ])),
+    ]
+
+
+def products_sellers_items_suites(dim_products: DataFrame, dim_sellers: DataFrame, fact_order_items: DataFrame,
+                                  dim_customers: DataFrame, order_items: DataFrame) -> list[tuple[str, DataFrame, Q.Suite]]:
+    return [
+        ("gold", dim_products, Q.Suite([
+            Q.check_unique("dim_products_id_unique", ["product_id"]),
+            Q.check_not_null("english_category_not_null", ["product_category_name_english"]),
+        ])),
+        ("gold", dim_sellers, Q.Suite([Q.check_unique("dim_sellers_id_unique", ["seller_id"])])),
+        ("gold", fact_order_items, Q.Suite([
+            Q.check_row_count("fact_order_items_row_count", order_items),
+            Q.check_foreign_key("item_customer_exists", "customer_id", dim_customers),
+            Q.check_foreign_key("item_seller_exists", "seller_id", dim_sellers),
+            Q.check_range("item_price_positive", ["price"], lo=0, lo_strict=True),
+            Q.check_range("item_freight_non_negative", ["freight_value"], lo=0),
+        ])),
+    ]
 
 
 def check_gold_customers_orders(dim_customers: DataFrame, fact_orders: DataFrame, orders: DataFrame) -> DataFrame:
-    return Q.finish(gold_customers_orders_results(dim_customers, fact_orders, orders))
+    return Q.finish(Q.run_suites(customers_orders_suites(dim_customers, fact_orders, orders))).drop("table_name")
 
 
 def check_gold_products_sellers_items(dim_products: DataFrame, dim_sellers: DataFrame, fact_order_items: DataFrame,
                                       dim_customers: DataFrame, order_items: DataFrame) -> DataFrame:
-    return Q.finish(gold_products_sellers_items_results(dim_products, dim_sellers, fact_order_items, dim_customers,
-                                                        order_items))
+    return Q.finish(Q.run_suites(products_sellers_items_suites(
+        dim_products, dim_sellers, fact_order_items, dim_customers, order_items))).drop("table_name")
 
 
 def validation_report(silver: dict[str, DataFrame], gold: dict[str, DataFrame]) -> DataFrame:
-    """All 60 checks: ``table_name, check, violations, status``; nothing stops at a failure."""
-    results = {name: suite().run(silver[name]) for name, suite in SILVER_SUITES.items()}
-    results["gold"] = _concat([
-        gold_customers_orders_results(gold["dim_customers"], gold["fact_orders"], silver["orders"]),
-        gold_products_sellers_items_results(gold["dim_products"], gold["dim_sellers"], gold["fact_order_items"],
-                                            gold["dim_customers"], silver["order_items"]),
-    ])
-    report = Q.validation_report(results)
-    return report.orderBy("__table_pos", "__pos").drop("__table_pos", "__pos")
+    """All 60 checks: ``table_name, check, violations, status``; nothing stops at a failure. One job runs
+    them all and scans each table once."""
+    return Q.finish(Q.run_suites([
+        *[(name, silver[name], suite()) for name, suite in SILVER_SUITES.items()],
+        *customers_orders_suites(gold["dim_customers"], gold["fact_orders"], silver["orders"]),
+        *products_sellers_items_suites(gold["dim_products"], gold["dim_sellers"], gold["fact_order_items"],
+                                       gold["dim_customers"], silver["order_items"]),
+    ]))
 
 
 def report_totals(report: DataFrame) -> DataFrame:

@@ -9,9 +9,7 @@ size is under the broadcast threshold and shuffles otherwise, and the three look
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.operators.relational import (
@@ -100,17 +98,12 @@ LOOKED_UP = {"dim_products": ("product_category_name_english",),
              "fact_order_items": ("customer_id", "product_category_name", "seller_city")}
 
 
-def build_report(sources: dict[str, DataFrame], gold: dict[str, DataFrame]) -> DataFrame:
-    """``table_name``, ``figure`` and ``value``: each gold table's rows, those of the table it
-    starts from, and its nulls per looked-up column."""
-    parts = []
-    for name, table in gold.items():
-        figures = {"rows": F.count("*"), **{f"null_{c}": F.count_if(F.col(c).isNull()) for c in LOOKED_UP.get(name, ())}}
-        for df, own in ((sources[name], {"source_rows": F.count("*")}), (table, figures)):
-            counted = df.agg(*[v.alias(k) for k, v in own.items()])
-            parts.append(counted.select(F.lit(name).alias("table_name"), F.inline(F.array(*[
-                F.struct(F.lit(k).alias("figure"), F.col(k).alias("value")) for k in own]))))
-    return reduce(DataFrame.union, parts)
+def build_report(spark: SparkSession, gold: dict[str, dict[str, int]], source_rows: dict[str, int]) -> DataFrame:
+    """``table_name``, ``figure`` and ``value`` from the figures counted while each gold table was written
+    (its rows and its nulls per looked-up column), and the rows of the table it starts from."""
+    rows = [(name, figure, value) for name, figures in gold.items()
+            for figure, value in {"source_rows": source_rows[name], **figures}.items()]
+    return spark.createDataFrame(rows, "table_name string, figure string, value bigint")
 
 
 FACT_ORDER_ITEMS_LOOKUPS = (

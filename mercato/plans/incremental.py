@@ -6,29 +6,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from mercato.plans import silver as S
-from mercato.streaming.tables import VersionedTable
+from mercato.streaming.slices import SLICES, apply_batch, read_slices
 
 REVIEW_BASE = ("review_id", "order_id", "review_score", "review_comment_title", "review_comment_message",
                "review_creation_date", "review_answer_timestamp", "has_comment")
 
 
-def merge_reviews(stored: DataFrame | None, raw_batch: DataFrame) -> DataFrame:
-    """Merge a batch of raw reviews into stored silver reviews.
+def apply_review_batch(path: str, raw_batch: DataFrame, slices: int = SLICES) -> DataFrame:
+    """Merge a batch of raw reviews into the table at ``path`` and return the silver reviews.
 
-    The batch is parsed as in the silver job; for each review id the winner of the stored
-    row and the batch copies is kept by the latest-review rule, which is associative, so any
-    cut of the raw rows into batches gives the full rebuild. The order-level flag is then
-    recomputed over the merged table."""
+    The batch is parsed as in the silver job; for each review id the winner of the stored row and
+    the batch copies is kept by the latest-review rule, which is associative, so any cut of the raw
+    rows into batches gives the full rebuild. Whether an order has several reviews depends on rows
+    in all slices, so that flag is computed anew over the merged table and isn't stored."""
     batch = S.parse_reviews(raw_batch).select(*REVIEW_BASE)
-    both = batch if stored is None else stored.select(*REVIEW_BASE).unionByName(batch)
-    return S.flag_multiple_reviews(S.latest_reviews(both))
-
-
-def apply_review_batch(table: VersionedTable, raw_batch: DataFrame, version: int) -> DataFrame:
-    """Merge one batch into the stored table and persist the result as ``version``; a batch
-    replayed under the same version leaves the table unchanged."""
-    if table.latest_version() is not None and table.latest_version() >= version:
-        return table.read()
-    merged = merge_reviews(table.read(), raw_batch)
-    table.commit(merged, version)
-    return table.read()
+    apply_batch(path, S.latest_reviews(batch), ["review_id"], S.latest_reviews, slices=slices)
+    return S.flag_multiple_reviews(read_slices(raw_batch.sparkSession, path, batch.schema))

@@ -1,106 +1,208 @@
-"""The lake: raw tables in, silver and gold tables written once per run and read back.
+"""The lake: raw tables in, silver and gold tables written once and read back.
 
-Writing each layer cuts the lineage (a lost executor recomputes from the last written
-table, not from the raw files) and lets every downstream job read a compact, typed Parquet
-table whose size the planner knows. A :class:`Lake` writes into its own run folder, so two
-runs never share or delete each other's files.
+Writing each layer cuts the lineage (a lost executor recomputes from the last written table,
+not from the raw files) and lets every downstream job read a compact, typed Parquet table whose
+size the planner knows.
+
+Every written table has a record beside it: where it lies, which state of its inputs it was built
+from, and the figures counted while it was written. A table is used again only while its inputs
+are unchanged, down to the raw files, so new raw rows reach everything built from them. The
+records also let a stopped run go on: what is complete and current isn't built again.
+
+Tables keyed by order are written in buckets of ``order_id``. Joins and groupings on that key then
+read their part of each table side by side, without a shuffle.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
+from dataclasses import dataclass, field
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import functions as F
 
 from mercato.plans import gold as G
 from mercato.plans import silver as S
 from mercato.schemas import GOLD_TABLES, SILVER_OF
 from mercato.sources.bronze import read_bronze
-
+from mercato.sources.files import fingerprint, read_text, write_text
+
+
+@dataclass(frozen=True)
+class Table:
+    """How a table is made from the tables it ``reads``, in that order.
+
+    ``figures`` gives aggregates that are counted while the table is written. ``marks`` gives columns
+    that only they need; they may use windows, and aren't written."""
+
+    reads: tuple[str, ...]
+    plan: Callable[..., DataFrame]
+    figures: Callable[[], dict[str, Column]] = dict
+    marks: Callable[[], dict[str, Column]] = dict
+    by_order: bool = False
+
+
+def _first_of(*keys: str) -> Column:
+    """1 for one row of each key, 2 and more for its copies."""
+    return F.row_number().over(Window.partitionBy(*keys).orderBy(*keys))
+
+
+def _distinct(name: str) -> Column:
+    return F.count_if((F.col(f"_{name}") == 1) & F.col(name).isNotNull())
+
+
+def _looked_up(name: str) -> Callable[[], dict[str, Column]]:
+    return lambda: {f"null_{c}": F.count_if(F.col(c).isNull()) for c in G.LOOKED_UP[name]}
+
+
+TABLES: dict[str, Table] = {
+    "silver/customers": Table(("bronze/customers_info",), S.clean_customers),
+    "silver/geolocation": Table(("bronze/geolocation_data",), S.clean_geolocation),
+    "silver/sellers": Table(("bronze/sellers_info",), S.clean_sellers),
+    "silver/translation": Table(
+        ("bronze/category_translation",), S.clean_category_translation,
+        lambda: {f"distinct_{c}": _distinct(c) for c in S.TRANSLATION_COLUMNS},
+        lambda: {f"_{c}": _first_of(c) for c in S.TRANSLATION_COLUMNS}),
+    "silver/order_items": Table(("bronze/order_items",), S.clean_order_items, S.order_items_figures, by_order=True),
+    "silver/products": Table(("bronze/products_info",), S.clean_products),
+    "silver/orders": Table(("bronze/orders_info",), S.clean_orders, S.orders_figures, by_order=True),
+    "silver/payments": Table(
+        ("bronze/order_payments",), S.clean_payments, S.payments_figures,
+        lambda: {"_copy": _first_of("order_id", "payment_sequential")}, by_order=True),
+    "silver/reviews": Table(("bronze/order_reviews",), S.clean_reviews, by_order=True),
+    "gold/dim_customers": Table(("silver/customers", "silver/geolocation"), G.dim_customers),
+    "gold/dim_products": Table(("silver/products", "silver/translation"), G.dim_products, _looked_up("dim_products")),
+    "gold/dim_sellers": Table(("silver/sellers",), G.dim_sellers),
+    "gold/fact_orders": Table(("silver/orders", "silver/order_items", "silver/payments", "silver/reviews"),
+                              G.fact_orders, _looked_up("fact_orders"), by_order=True),
+    "gold/fact_order_items": Table(("silver/order_items", "silver/orders", "silver/products", "silver/sellers"),
+                                   G.fact_order_items, _looked_up("fact_order_items"), by_order=True),
+}
 RAW_OF = {v: k for k, v in SILVER_OF.items()}
 
 
+@dataclass
+class Written:
+    """The record of a written table."""
+
+    path: str
+    state: str
+    figures: dict[str, int] = field(default_factory=dict)
+    buckets: int = 0
+
+
 class Lake:
     """Silver and gold tables derived from the raw tables in ``bronze_dir``.
 
-    ``silver(name)`` and ``gold(name)`` return the table written in this run, building and
-    writing it (and what it needs) on first use; ``build(name)`` builds it anew."""
+    ``silver(name)`` and ``gold(name)`` return the written table, building it (and what it needs) if it
+    is missing or its inputs have changed; ``build(layer, name)`` builds it anew. Each version has its
+    own folder, so results that read an earlier one stay valid. A lake opened again with the same
+    ``root`` and ``run_id`` goes on where the last one stopped.
 
-    def __init__(self, spark: SparkSession, bronze_dir: str, root: str, run_id: str | None = None):
+    ``buckets`` is the number of buckets of order tables, the session's number of shuffle partitions
+    unless given. Tables that are joined need the same number."""
+
+    def __init__(self, spark: SparkSession, bronze_dir: str, root: str, run_id: str | None = None, buckets: int | None = None):
         self.spark = spark
         self.bronze_dir = bronze_dir.rstrip("/")
         self.run_dir = f"{root.rstrip('/')}/{run_id or uuid.uuid4().hex}"
-        self._written: set[str] = set()
-        self._rebuilt: dict[str, str] = {}
+        self._records: dict[str, Written] = {}
+        self._given_buckets = buckets
+
+    @cached_property
+    def buckets(self) -> int:
+        return self._given_buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
 
-    # raw layer
     def bronze(self, raw_name: str, file_order: bool = False) -> DataFrame:
         return read_bronze(self.spark, self.bronze_dir, raw_name, file_order=file_order)
 
-    def path(self, layer: str, name: str) -> str:
-        return f"{self.run_dir}/{layer}/{self._rebuilt.get(f'{layer}/{name}', name)}"
-
-    def _builders(self) -> dict[str, Callable[[], DataFrame]]:
-        b, s = self.bronze, self.silver
-        return {
-            "silver/customers": lambda: S.clean_customers(b("customers_info")),
-            "silver/geolocation": lambda: S.clean_geolocation(b("geolocation_data", file_order=True)),
-            "silver/sellers": lambda: S.clean_sellers(b("sellers_info")),
-            "silver/translation": lambda: S.clean_category_translation(b("category_translation")),
-            "silver/order_items": lambda: S.clean_order_items(b("order_items")),
-            "silver/products": lambda: S.clean_products(b("products_info")),
-            "silver/orders": lambda: S.clean_orders(b("orders_info")),
-            "silver/payments": lambda: S.clean_payments(b("order_payments")),
-            "silver/reviews": lambda: S.clean_reviews(b("order_reviews")),
-            "gold/dim_customers": lambda: G.dim_customers(s("customers"), s("geolocation")),
-            "gold/dim_products": lambda: G.dim_products(s("products"), s("translation")),
-            "gold/dim_sellers": lambda: G.dim_sellers(s("sellers")),
-            "gold/fact_orders": lambda: G.fact_orders(s("orders"), s("order_items"), s("payments"), s("reviews")),
-            "gold/fact_order_items": lambda: G.fact_order_items(s("order_items"), s("orders"), s("products"),
-                                                                s("sellers")),
-        }
+    def state(self, key: str) -> str:
+        """Changes when the raw files behind the table do."""
+        layer, name = key.split("/")
+        if layer == "bronze":
+            return fingerprint(self.spark, f"{self.bronze_dir}/{name}.parquet")
+        return hashlib.sha1("".join(self.state(k) for k in TABLES[key].reads).encode()).hexdigest()
+
+    def record(self, key: str) -> Written | None:
+        """The newest complete version of a table, current or not."""
+        if key not in self._records and (text := read_text(self.spark, f"{self.run_dir}/{key}.json")):
+            self._records[key] = Written(**json.loads(text))
+        return self._records.get(key)
+
+    def is_current(self, key: str) -> bool:
+        record = self.record(key)
+        return record is not None and record.state == self.state(key)
+
+    def _source(self, key: str) -> DataFrame:
+        layer, name = key.split("/")
+        if layer == "bronze":
+            return self.bronze(name, file_order=name == "geolocation_data")
+        return self._get(layer, name)
 
     def plan(self, layer: str, name: str) -> DataFrame:
-        """The unwritten plan of a table (its inputs are read from this run's lake)."""
-        return self._builders()[f"{layer}/{name}"]()
-
-    def _figures(self) -> dict[str, Callable[[], DataFrame]]:
-        s, g = self.silver, self.gold
-        return {
-            "translation": lambda: S.translation_report(s("translation")),
-            "order_items": lambda: S.order_items_report(s("order_items")),
-            "orders": lambda: S.orders_report(s("orders")),
-            "payments": lambda: S.payments_report(self.bronze("order_payments")),
-            "fact_orders": lambda: G.build_report({"fact_orders": s("orders")}, {"fact_orders": g("fact_orders")}),
-            "fact_order_items": lambda: G.fact_order_items_audit(s("order_items"), s("orders"), s("products"), s("sellers")),
-        }
-
-    def save(self, layer: str, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` into this run's folder and return the written table. A table that is saved
-        again gets a new folder, so results that read the earlier one stay valid."""
-        key = f"{layer}/{name}"
-        if key in self._written:
-            self._rebuilt[key] = f"{name}-{uuid.uuid4().hex}"
-        df.write.mode("overwrite").parquet(self.path(layer, name))
-        self._written.add(key)
+        """The unwritten plan of a table (its inputs are read from the lake)."""
+        table = TABLES[f"{layer}/{name}"]
+        return table.plan(*map(self._source, table.reads))
+
+    def save(self, layer: str, name: str, df: DataFrame, state: str = "", table: Table | None = None) -> DataFrame:
+        """Write ``df`` as the newest version of a table, count its figures on the way, and return it as written."""
+        key, path = f"{layer}/{name}", f"{self.run_dir}/{layer}/{name}-{uuid.uuid4().hex}"
+        table = table or Table((), lambda: df)
+        buckets = self.buckets if table.by_order else 0
+        if buckets:
+            df = df.repartition(buckets, "order_id")
+        counted = Observation()
+        marks = table.marks()
+        rows = df.withColumns(marks).observe(counted, F.count("*").alias("rows"), *[c.alias(n) for n, c in table.figures().items()])
+        writer = rows.drop(*marks).write
+        if buckets:
+            writer.bucketBy(buckets, "order_id").option("path", path).format("parquet").saveAsTable(self._table(path))
+        else:
+            writer.parquet(path)
+        record = Written(path, state, {k: int(v or 0) for k, v in counted.get.items()}, buckets)
+        write_text(self.spark, f"{self.run_dir}/{key}.json", json.dumps(vars(record)))
+        self._records[key] = record
         return self.read(layer, name)
 
+    @staticmethod
+    def _table(path: str) -> str:
+        """Buckets are known to the catalog only, so each version has a name there."""
+        return "mercato_" + path.rsplit("/", 1)[-1].replace("-", "_")
+
     def build(self, layer: str, name: str) -> DataFrame:
-        """Build and save the table, and beside it the figures that its job reports: suspect rows
-        that were kept, or rows that a look-up left unmatched (``read("figures", name)``)."""
-        built = self.save(layer, name, self.plan(layer, name))
-        if name in self._figures():
-            self.save("figures", name, self._figures()[name]())
-        return built
+        """Build and write the table from current inputs, and return it."""
+        key = f"{layer}/{name}"
+        state = self.state(key)  # taken first: rows that arrive while it is built make it stale
+        return self.save(layer, name, self.plan(layer, name), state, TABLES[key])
 
     def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, name))
+        """The newest version of a table, current or not."""
+        return self.read_version(self.record(f"{layer}/{name}"))
+
+    def read_version(self, record: Written) -> DataFrame:
+        if not record.buckets:
+            return self.spark.read.parquet(record.path)
+        name = self._table(record.path)
+        if not self.spark.catalog.tableExists(name):  # written by another session
+            columns = self.spark.read.parquet(record.path)._jdf.schema().toDDL()
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
+                           f"CLUSTERED BY (order_id) INTO {record.buckets} BUCKETS LOCATION '{record.path}'")
+        return self.spark.table(name)
+
+    def figures(self, layer: str, name: str) -> dict[str, int]:
+        """What was counted while the table was written: its rows, suspect rows that were kept, and rows
+        that a look-up left unmatched."""
+        self._get(layer, name)
+        return self.record(f"{layer}/{name}").figures
 
     def _get(self, layer: str, name: str) -> DataFrame:
-        if f"{layer}/{name}" in self._written:
-            return self.read(layer, name)
-        return self.build(layer, name)
+        return self.read(layer, name) if self.is_current(f"{layer}/{name}") else self.build(layer, name)
 
     def silver(self, name: str) -> DataFrame:
         return self._get("silver", name)
@@ -108,8 +210,29 @@ class Lake:
     def gold(self, name: str) -> DataFrame:
         return self._get("gold", name)
 
-    def build_all(self) -> dict[str, DataFrame]:
-        """Write every silver table, then every gold table, in dependency order."""
-        out = {f"silver/{n}": self.build("silver", n) for n in SILVER_OF.values()}
-        out.update({f"gold/{n}": self.build("gold", n) for n in GOLD_TABLES})
-        return out
+    def refresh(self, keys: Iterable[str] = TABLES, at_once: int = 8) -> list[str]:
+        """Bring tables up to date and return those that had to be built.
+
+        A table is built as soon as its inputs are ready, and several at once, each in a scheduler pool
+        of its own; a small table then doesn't wait for a large one's last tasks. If one fails, those
+        that don't need it are still completed, so a later run only builds the rest."""
+        jobs: dict[str, Future] = {}
+
+        def bring_up_to_date(key: str) -> bool:
+            for other in TABLES[key].reads:
+                if other in jobs:
+                    jobs[other].result()
+            if self.is_current(key):
+                return False
+            self.spark.sparkContext.setLocalProperty("spark.scheduler.pool", key)
+            self.build(*key.split("/"))
+            return True
+
+        # Inputs come before what reads them, so a waiting job never keeps the one it waits for from starting.
+        with ThreadPoolExecutor(at_once) as pool:
+            for key in keys:
+                jobs[key] = pool.submit(inheritable_thread_target(self.spark)(bring_up_to_date), key)
+        return [key for key, job in jobs.items() if job.result()]
+
+
+__all__ = ["GOLD_TABLES", "Lake", "RAW_OF", "TABLES", "Table", "Written"]

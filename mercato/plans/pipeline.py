@@ -1,17 +1,21 @@
 """The end-to-end refresh: raw -> silver -> gold -> checks -> warehouse.
 
-Each step writes its table and then a completion marker in the run folder. A run stopped
-partway (lost driver, cancelled job, ``stop_after``) is resumed by calling
-:func:`run_medallion` again with the same ``run_id``: steps with a marker are skipped, the
-rest are rebuilt, and the tables end up as one uninterrupted run would leave them.
+The lake records every table that it has completed, with the state of the raw files behind it. A
+run stopped partway (lost driver, cancelled job, ``stop_after``) goes on when :func:`run_medallion` is
+called with a lake of the same folder and run id: complete tables stay, the rest are built, and
+the tables end up as one uninterrupted run would leave them. New raw rows are picked up likewise.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mercato.plans import checks as C
-from mercato.plans.lake import Lake
+from mercato.plans.lake import TABLES, Lake
 from mercato.plans.publish import load_warehouse
 from mercato.schemas import GOLD_TABLES, SILVER_TABLES
 
@@ -20,47 +24,50 @@ class StoppedEarly(RuntimeError):
     """Raised when a run stops at ``stop_after``."""
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def _mark(spark: SparkSession, lake: Lake, step: str) -> None:
-    spark.range(1).write.mode("overwrite").json(f"{lake.run_dir}/_steps/{step.replace('/', '__')}")
-
-
-def _done(spark: SparkSession, lake: Lake, step: str) -> bool:
-    return _exists(spark, f"{lake.run_dir}/_steps/{step.replace('/', '__')}/_SUCCESS")
-
-
-STEPS = tuple([f"silver/{n}" for n in SILVER_TABLES] + [f"gold/{n}" for n in GOLD_TABLES]
-              + ["checks/validation_report", "warehouse/load"])
-
-
-def run_medallion(spark: SparkSession, bronze_dir: str, root: str, run_id: str, warehouse=None,
-                  refuse_on_failure: bool = False, stop_after: str | None = None) -> DataFrame:
+def run_medallion(lake: Lake, warehouse=None, refuse_on_failure: bool = False, stop_after: str | None = None) -> DataFrame:
     """Run (or resume) one full refresh and return the validation report.
 
-    Checks run before the load; with ``refuse_on_failure`` a failed check stops the load."""
-    lake = Lake(spark, bronze_dir, root, run_id=run_id)
-    for step in STEPS:
-        layer, name = step.split("/")
-        if _done(spark, lake, step):
-            lake._written.add(step)
-        elif layer in ("silver", "gold"):
-            lake.build(layer, name)
-            _mark(spark, lake, step)
-        elif step == "checks/validation_report":
-            report = C.validation_report({n: lake.silver(n) for n in SILVER_TABLES},
-                                         {n: lake.gold(n) for n in GOLD_TABLES})
-            lake.save("checks", "validation_totals", C.report_totals(lake.save("checks", "validation_report", report)))
-            _mark(spark, lake, step)
-        elif step == "warehouse/load" and warehouse is not None:
-            report = lake.read("checks", "validation_report")
-            load_warehouse({n: lake.gold(n) for n in GOLD_TABLES}, warehouse, report, refuse_on_failure) \
-                .write.mode("overwrite").parquet(lake.path("warehouse", "rows_loaded"))
-            _mark(spark, lake, step)
-        if stop_after == step:
-            raise StoppedEarly(step)
-    return lake.read("checks", "validation_report")
+    Checks run before the load; with ``refuse_on_failure`` a failed check stops the load. ``stop_after``
+    names a table (``gold/dim_customers``) after which the run ends early."""
+    keys = list(TABLES)
+    lake.refresh(keys[:keys.index(stop_after) + 1] if stop_after else keys)
+    if stop_after:
+        raise StoppedEarly(stop_after)
+    state = hashlib.sha1("".join(map(lake.state, keys)).encode()).hexdigest()
+
+    def done(key: str) -> bool:
+        return (record := lake.record(key)) is not None and record.state == state
+
+    if not done("checks/validation_totals"):
+        report = lake.save("checks", "validation_report", C.validation_report(
+            {n: lake.silver(n) for n in SILVER_TABLES}, {n: lake.gold(n) for n in GOLD_TABLES}))
+        lake.save("checks", "validation_totals", C.report_totals(report), state)
+    report = lake.read("checks", "validation_report")
+    if warehouse is not None and not done("warehouse/rows_loaded"):
+        loaded = load_warehouse({n: lake.gold(n) for n in GOLD_TABLES}, warehouse, report, refuse_on_failure)
+        lake.save("warehouse", "rows_loaded", loaded, state)
+    return report
+
+
+def refresh_changed(lake: Lake) -> DataFrame:
+    """Bring the lake up to date after a delivery and report, for each table, whether it was rebuilt, its rows
+    before and after, and how many rows were added and removed (an altered row counts in both)."""
+    before = {key: lake.record(key) for key in TABLES}
+    rebuilt = set(lake.refresh())
+    parts = []
+    for key in TABLES:
+        old, new = before[key], lake.record(key)
+        fixed = [F.lit(key.split("/")[1]).alias("table_name"), F.lit(key in rebuilt).alias("rebuilt"),
+                 F.lit(old.figures["rows"] if old else 0).cast("long").alias("rows_before"), F.lit(new.figures["rows"]).cast("long").alias("rows_after")]
+        if key not in rebuilt:
+            parts.append(lake.spark.range(1).select(*fixed, F.lit(0).cast("long").alias("added_rows"), F.lit(0).cast("long").alias("removed_rows")))
+            continue
+        rows = lake.read_version(new)
+        versions = rows.withColumn("_n", F.lit(1))
+        if old:
+            versions = versions.unionByName(lake.read_version(old).withColumn("_n", F.lit(-1)))
+        changes = versions.groupBy(*rows.columns).agg(F.sum("_n").alias("_n"))
+        parts.append(changes.agg(F.coalesce(F.sum(F.greatest("_n", F.lit(0))), F.lit(0)).alias("added_rows"),
+                                 F.coalesce(F.sum(F.greatest(-F.col("_n"), F.lit(0))), F.lit(0)).alias("removed_rows"))
+                     .select(*fixed, "added_rows", "removed_rows"))
+    return lake.save("figures", "changes", reduce(DataFrame.union, parts))

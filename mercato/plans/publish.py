@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -51,36 +52,66 @@ def csv_round_trip(spark: SparkSession, raw: Mapping[str, DataFrame], folder: st
 
 @dataclass
 class CatalogWarehouse:
-    """Tables in the session catalog, stored as Parquet under ``location``."""
+    """Tables in the session catalog, as views of Parquet folders under ``location``. Each load writes new
+    folders; publishing only points the views at them, so readers always find whole tables."""
 
     location: str
     database: str = "default"
 
-    def replace(self, name: str, df: DataFrame) -> DataFrame:
-        spark = df.sparkSession
-        table = f"{self.database}.{name}"
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-        df.write.mode("overwrite").format("parquet").option("path", f"{self.location.rstrip('/')}/{name}") \
-            .saveAsTable(table)
-        return spark.table(table)
+    def stage(self, name: str, df: DataFrame) -> str:
+        path = f"{self.location.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return path
+
+    def publish(self, spark: SparkSession, staged: Mapping[str, str]) -> None:
+        for name, path in staged.items():
+            spark.sql(f"CREATE OR REPLACE VIEW {self.database}.{name} AS SELECT * FROM parquet.`{path}`")
+
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        return spark.table(f"{self.database}.{name}")
 
 
 @dataclass
 class JdbcWarehouse:
     """A relational database reached over JDBC; connection settings come from the caller.
 
-    ``overwrite`` drops and recreates each table; ``numPartitions`` caps concurrent
-    connections, and executors write their partitions directly."""
+    Executors write their partitions to staging tables, over at most ``num_partitions`` connections.
+    Publishing renames them in one transaction, which databases with transactional DDL, such as
+    PostgreSQL, show to readers all at once."""
 
     url: str
     properties: dict[str, str] = field(default_factory=dict)
     num_partitions: int = 8
     batch_size: int = 10_000
 
-    def replace(self, name: str, df: DataFrame) -> DataFrame:
+    def stage(self, name: str, df: DataFrame) -> str:
         props = {**self.properties, "batchsize": str(self.batch_size), "numPartitions": str(self.num_partitions)}
-        df.write.mode("overwrite").jdbc(self.url, name, properties=props)
-        return df.sparkSession.read.jdbc(self.url, name, properties=self.properties)
+        df.write.mode("overwrite").jdbc(self.url, f"{name}__new", properties=props)
+        return f"{name}__new"
+
+    @staticmethod
+    def swap(staged: Mapping[str, str]) -> list[str]:
+        """The statements that put staged tables in the place of the old ones."""
+        return [statement for name, new in staged.items() for statement in (
+            f"ALTER TABLE IF EXISTS {name} RENAME TO {name}__old", f"ALTER TABLE {new} RENAME TO {name}",
+            f"DROP TABLE IF EXISTS {name}__old")]
+
+    def publish(self, spark: SparkSession, staged: Mapping[str, str]) -> None:
+        jvm = spark.sparkContext._jvm
+        settings = jvm.java.util.Properties()
+        for key, value in self.properties.items():
+            settings.setProperty(key, value)
+        connection = jvm.java.sql.DriverManager.getConnection(self.url, settings)
+        try:
+            connection.setAutoCommit(False)
+            for sql in self.swap(staged):
+                connection.createStatement().execute(sql)
+            connection.commit()
+        finally:
+            connection.close()  # without a commit, nothing has changed
+
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        return spark.read.jdbc(self.url, name, properties=self.properties)
 
 
 class ValidationFailed(RuntimeError):
@@ -89,16 +120,16 @@ class ValidationFailed(RuntimeError):
 
 def load_warehouse(tables: Mapping[str, DataFrame], warehouse, report: DataFrame | None = None,
                    refuse_on_failure: bool = False) -> DataFrame:
-    """Replace each table whole in ``warehouse``; report the rows now in each warehouse table.
-
-    With ``refuse_on_failure``, nothing is loaded when ``report`` (a validation report) holds a
-    failed check."""
-    if report is not None and refuse_on_failure:
-        failed = report.where(F.col("status") == "FAIL").limit(1).count()
-        if failed:
-            raise ValidationFailed("validation failed; warehouse left unchanged")
-    parts = [_rows(warehouse.replace(name, df), name, "rows_loaded") for name, df in tables.items()]
-    return _union(parts)
+    """Replace all tables in ``warehouse`` together; report the rows that a reader now finds in each.
+
+    Tables are transferred under other names first. Only when all are complete do they take the
+    place of the old ones, so a load that fails leaves readers those. With ``refuse_on_failure``,
+    nothing is loaded when ``report`` (a validation report) holds a failed check."""
+    if report is not None and refuse_on_failure and not report.where("status = 'FAIL'").isEmpty():
+        raise ValidationFailed("validation failed; warehouse left unchanged")
+    spark = next(iter(tables.values())).sparkSession
+    warehouse.publish(spark, {name: warehouse.stage(name, df) for name, df in tables.items()})
+    return _union([_rows(warehouse.read(spark, name), name, "rows_loaded") for name in tables])
 
 
 # Reference SQL (DuckDB): the row counts each publishing job must report.

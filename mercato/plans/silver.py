@@ -8,11 +8,12 @@ job in DuckDB SQL over the raw tables; tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions import clean_city, normalize_text, parse_timestamp, zero_pad
 from mercato.operators.cleaning import (
+    clean_spellings,
     correct_and_flag,
     fill_constant,
     fill_median,
@@ -23,7 +24,6 @@ from mercato.operators.cleaning import (
     replace_values,
     update_where,
 )
-from mercato.operators.profiling import count_anomalies, profile_cardinality, surplus_rows
 from mercato.operators.relational import (
     drop_exact_duplicates,
     flag_repeated_keys,
@@ -69,7 +69,7 @@ def geolocation_kept_pings(pings: DataFrame) -> DataFrame:
     and state, apply the bounding box. ``pings`` carries the file-order column."""
     df = pings.withColumn("geolocation_zip_code_prefix", zero_pad("geolocation_zip_code_prefix"))
     df = drop_exact_duplicates(df, FILE_ORDER)
-    df = df.withColumn("geolocation_city", clean_city("geolocation_city", GEOLOCATION_CITY_FIXES))
+    df = clean_spellings(df, "geolocation_city", lambda city: clean_city(city, GEOLOCATION_CITY_FIXES), among=pings)
     df = update_where(df, (F.col("geolocation_city") == "rio de janeiro") & (F.col("geolocation_state") == "AC"),
                       "geolocation_state", "RJ")
     return filter_bounds(df, COUNTRY_BOUNDS)
@@ -95,25 +95,24 @@ def clean_sellers(sellers: DataFrame) -> DataFrame:
     }).select("seller_id", "seller_zip_code_prefix", "seller_city", "seller_state")
 
 
-def clean_category_translation(translation: DataFrame) -> DataFrame:
-    """Rows pass unchanged; see :func:`translation_report` for the cardinality check."""
-    return translation.select("product_category_name", "product_category_name_english")
+#: Their distinct values are counted while the table is written, to confirm that it maps one to one.
+TRANSLATION_COLUMNS = ("product_category_name", "product_category_name_english")
 
 
-def translation_report(translation: DataFrame) -> DataFrame:
-    """Distinct non-null values of both columns, to confirm the mapping is one-to-one."""
-    return profile_cardinality(translation, ["product_category_name", "product_category_name_english"])
+def clean_category_translation(translation: DataFrame) -> DataFrame:
+    """Rows pass unchanged."""
+    return translation.select(*TRANSLATION_COLUMNS)
 
 
 def clean_order_items(items: DataFrame) -> DataFrame:
-    """Parse the shipping limit; bad prices and freights are kept (see :func:`order_items_report`)."""
+    """Parse the shipping limit; bad prices and freights are kept (see :func:`order_items_figures`)."""
     return items.withColumn("shipping_limit_date", parse_timestamp("shipping_limit_date")).select(
         "order_id", "order_item_id", "product_id", "seller_id", "shipping_limit_date", "price", "freight_value")
 
 
-def order_items_report(items: DataFrame) -> DataFrame:
-    return count_anomalies(items, {"price_not_positive": F.col("price") <= 0,
-                                   "freight_negative": F.col("freight_value") < 0}, "metric")
+def order_items_figures() -> dict[str, Column]:
+    """Suspect lines that are kept."""
+    return {"price_not_positive": F.count_if(F.col("price") <= 0), "freight_negative": F.count_if(F.col("freight_value") < 0)}
 
 
 def clean_products(products: DataFrame) -> DataFrame:
@@ -136,12 +135,11 @@ def clean_orders(orders: DataFrame) -> DataFrame:
     return df.select("order_id", "customer_id", "order_status", *ORDER_DATES, "status_date_inconsistent")
 
 
-def orders_report(orders: DataFrame) -> DataFrame:
-    p = F.col("order_purchase_timestamp")
-    return count_anomalies(orders, {
-        "delivered_before_purchase": F.col("order_delivered_customer_date") < p,
-        "approved_before_purchase": F.col("order_approved_at") < p,
-    }, "metric")
+def orders_figures() -> dict[str, Column]:
+    """Orders with impossible dates, which are kept."""
+    bought = F.col("order_purchase_timestamp")
+    return {"delivered_before_purchase": F.count_if(F.col("order_delivered_customer_date") < bought),
+            "approved_before_purchase": F.count_if(F.col("order_approved_at") < bought)}
 
 
 def clean_payments(payments: DataFrame) -> DataFrame:
@@ -153,14 +151,11 @@ def clean_payments(payments: DataFrame) -> DataFrame:
                      "installments_corrected")
 
 
-def payments_report(raw_payments: DataFrame) -> DataFrame:
-    counts = count_anomalies(raw_payments, {
-        "payment_value_negative": F.col("payment_value") < 0,
-        "payment_type_not_defined": F.col("payment_type") == "not_defined",
-    }, "metric")
-    dup = surplus_rows(raw_payments, ["order_id", "payment_sequential"]) \
-        .select(F.lit("duplicate_key_pairs").alias("metric"), F.col("surplus").alias("rows"))
-    return counts.unionByName(dup)
+def payments_figures() -> dict[str, Column]:
+    """Suspect payments that are kept. ``_copy`` numbers the rows of each payment."""
+    return {"payment_value_negative": F.count_if(F.col("payment_value") < 0),
+            "payment_type_unknown": F.count_if(F.col("payment_type") == "unknown"),
+            "duplicate_key_pairs": F.count_if(F.col("_copy") > 1)}
 
 
 def parse_reviews(reviews: DataFrame) -> DataFrame:

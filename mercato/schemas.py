@@ -81,5 +81,33 @@ BRONZE_DDL = {
 }
 
 
+# Declared silver types, for silver tables that are taken over from CSV files.
+SILVER_DDL = {
+    "customers": "customer_id string, customer_unique_id string, customer_zip_code_prefix string, customer_city string, "
+    "customer_state string, is_repeat_customer boolean",
+    "geolocation": "geolocation_zip_code_prefix string, geolocation_lat double, geolocation_lng double, "
+    "geolocation_city string, geolocation_state string",
+    "sellers": "seller_id string, seller_zip_code_prefix string, seller_city string, seller_state string",
+    "translation": "product_category_name string, product_category_name_english string",
+    "order_items": "order_id string, order_item_id int, product_id string, seller_id string, "
+    "shipping_limit_date timestamp_ntz, price decimal(18,2), freight_value decimal(18,2)",
+    "products": "product_id string, product_category_name string, product_name_length int, "
+    "product_description_length int, product_photos_qty int, product_weight_g double, product_length_cm double, "
+    "product_height_cm double, product_width_cm double, missing_listing_info boolean",
+    "orders": "order_id string, customer_id string, order_status string, order_purchase_timestamp timestamp_ntz, "
+    "order_approved_at timestamp_ntz, order_delivered_carrier_date timestamp_ntz, "
+    "order_delivered_customer_date timestamp_ntz, order_estimated_delivery_date timestamp_ntz, status_date_inconsistent boolean",
+    "payments": "order_id string, payment_sequential int, payment_type string, payment_installments int, "
+    "payment_value decimal(18,2), installments_corrected boolean",
+    "reviews": "review_id string, order_id string, review_score int, review_comment_title string, "
+    "review_comment_message string, review_creation_date timestamp_ntz, review_answer_timestamp timestamp_ntz, "
+    "order_has_multiple_reviews boolean, has_comment boolean",
+}
+
+
+def silver_schema(name: str) -> StructType:
+    return StructType.fromDDL(SILVER_DDL[name])
+
+
 def bronze_schema(name: str) -> StructType:
     return StructType.fromDDL(BRONZE_DDL[name])

@@ -126,8 +126,11 @@ def scan_csv_typed(spark: SparkSession, path: str, schema: StructType, multi_lin
     return _typed(_raw_text(spark, path, multi_line), schema)
 
 
-def scan_csv_keep_empty(spark: SparkSession, path: str, schema: StructType,
-                        text_cols: Iterable[str], multi_line: bool = True) -> DataFrame:
-    """Typed read where the listed text columns never hold null: a missing value becomes ``''``."""
-    df = scan_csv_typed(spark, path, schema, multi_line)
-    return df.withColumns({c: F.coalesce(F.col(c), F.lit("")) for c in text_cols})
+def scan_csv_keep_empty(spark: SparkSession, path: str, schema: StructType, text_cols: Iterable[str],
+                        multi_line: bool = True, na_tokens: Iterable[str] = NA_TOKENS) -> DataFrame:
+    """Typed read of files that don't tell null from empty text. The listed text columns hold every
+    field as it stands, an empty one as ``''``. In all others, missing-value tokens are null."""
+    kept, tokens = set(text_cols), list(na_tokens)
+    text = _raw_text(spark, path, multi_line)
+    return _typed(text.select([(F.coalesce(F.col(c), F.lit("")) if c in kept else F.when(~F.col(c).isin(tokens), F.col(c))).alias(c)
+                               for c in text.columns]), schema)

@@ -13,7 +13,7 @@ from mercato.functions import normalize_text, parse_timestamp, zero_pad
 from mercato.plans import silver as S
 from mercato.schemas import bronze_schema
 from mercato.sources.bronze import FILE_ORDER
-from mercato.streaming.tables import VersionedTable, upsert
+from mercato.streaming.slices import apply_batch, read_slices
 
 
 def read_stream(spark: SparkSession, source: str, raw_name: str, files_per_batch: int = 1,
@@ -32,10 +32,13 @@ def _drain(writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _overwrite_each_batch(path: str):
+def _keep_current(spark: SparkSession, changes: DataFrame, keys: list[str], checkpoint: str, sink: str) -> DataFrame:
+    """Drain a streaming aggregate into the table at ``sink``: each batch replaces the rows of the keys
+    that it changed. Repeating a batch after a restart changes nothing."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        VersionedTable(batch.sparkSession, path).commit(batch, batch_id)
-    return write
+        apply_batch(sink, batch, keys)
+    _drain(changes.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    return read_slices(spark, sink, changes.schema)
 
 
 def hourly_orders(stream: DataFrame) -> DataFrame:
@@ -47,11 +50,8 @@ def hourly_orders(stream: DataFrame) -> DataFrame:
 
 
 def run_hourly_orders(spark: SparkSession, source: str, checkpoint: str, sink: str) -> DataFrame:
-    """Drain ``source`` into the hourly counts; each batch commits the complete result, which
-    is one row per hour and so stays small."""
-    agg = hourly_orders(read_stream(spark, source, "orders_info"))
-    _drain(agg.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(sink)), checkpoint)
-    return VersionedTable(spark, sink).read()
+    """Drain ``source`` into the hourly counts."""
+    return _keep_current(spark, hourly_orders(read_stream(spark, source, "orders_info")), ["hour"], checkpoint, sink)
 
 
 def windowed_orders(stream: DataFrame, window: str = "1 day", watermark: str = "2 days") -> DataFrame:
@@ -84,9 +84,8 @@ def daily_revenue(stream_items: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def run_daily_revenue(spark: SparkSession, source: str, orders: DataFrame, checkpoint: str, sink: str) -> DataFrame:
-    agg = daily_revenue(read_stream(spark, source, "order_items"), orders)
-    _drain(agg.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(sink)), checkpoint)
-    return VersionedTable(spark, sink).read()
+    """Drain ``source`` into the daily totals."""
+    return _keep_current(spark, daily_revenue(read_stream(spark, source, "order_items"), orders), ["day"], checkpoint, sink)
 
 
 REVIEW_COLUMNS = ("review_id", "order_id", "review_score", "review_creation_date")
@@ -107,12 +106,8 @@ def review_winners(stream: DataFrame) -> DataFrame:
 
 
 def run_review_dedup(spark: SparkSession, source: str, checkpoint: str, sink: str) -> DataFrame:
-    """Upsert each batch's changed winners into the sink by review id."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        upsert(VersionedTable(batch.sparkSession, sink), batch, ["review_id"], batch_id)
-    agg = review_winners(read_stream(spark, source, "order_reviews"))
-    _drain(agg.writeStream.outputMode("update").foreachBatch(write), checkpoint)
-    return VersionedTable(spark, sink).read()
+    """Keep the current version of each review in the sink."""
+    return _keep_current(spark, review_winners(read_stream(spark, source, "order_reviews")), ["review_id"], checkpoint, sink)
 
 
 def run_orders_to_silver(spark: SparkSession, source: str, checkpoint: str, sink: str) -> DataFrame:
@@ -127,38 +122,24 @@ PING_KEY = ("geolocation_zip_code_prefix", "geolocation_lat", "geolocation_lng",
             "geolocation_state")
 
 
-def _centroids(pings: DataFrame) -> DataFrame:
-    """Per-zip centroids from distinct raw pings (padded zip, first position)."""
-    return S.clean_geolocation(pings)
-
-
 def run_zip_centroids(spark: SparkSession, source: str, checkpoint: str, sink: str) -> DataFrame:
     """Maintain per-zip centroids incrementally.
 
-    The stream keeps, per distinct raw ping (padded zip and the four raw values), its first
-    file position. Each batch upserts the changed pings into a distinct-ping table, then
-    recomputes the centroids of the zips it touched from that table and upserts them."""
+    One table holds each distinct raw ping (padded zip and the four raw values) with its first file
+    position. A batch merges its pings into the slices of their zips, then computes the centroids of
+    just those zips anew from them."""
     pings_path, centroids_path = f"{sink}/pings", f"{sink}/centroids"
-    stream = read_stream(spark, source, "geolocation_data", file_order=True) \
-        .withColumn("geolocation_zip_code_prefix", zero_pad("geolocation_zip_code_prefix"))
-    distinct = stream.groupBy(*PING_KEY).agg(F.min(FILE_ORDER).alias(FILE_ORDER))
+    zip_code = "geolocation_zip_code_prefix"
+    stream = read_stream(spark, source, "geolocation_data", file_order=True).withColumn(zip_code, zero_pad(zip_code))
 
     def first_position(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*PING_KEY).agg(F.min(FILE_ORDER).alias(FILE_ORDER))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        upsert(VersionedTable(s, pings_path), batch, PING_KEY, batch_id, combine=first_position)
-        pings = VersionedTable(s, pings_path).read()
-        zips = batch.select("geolocation_zip_code_prefix").distinct()
-        fresh = _centroids(pings.join(zips, "geolocation_zip_code_prefix", "left_semi"))
-        table = VersionedTable(s, centroids_path)
-        current = table.read()
-        if current is None:
-            table.commit(fresh, batch_id)
-        else:
-            kept = current.join(zips, "geolocation_zip_code_prefix", "left_anti")
-            table.commit(kept.unionByName(fresh), batch_id)
-
-    _drain(distinct.writeStream.outputMode("update").foreachBatch(write), checkpoint)
-    return VersionedTable(spark, centroids_path).read()
+        pings = apply_batch(pings_path, first_position(batch), PING_KEY, first_position, slice_by=[zip_code])
+        zips = pings.select(zip_code).distinct()
+        stored = read_slices(batch.sparkSession, pings_path, pings.schema)
+        apply_batch(centroids_path, S.clean_geolocation(stored.join(zips, zip_code, "left_semi")), [zip_code])
+
+    _drain(stream.writeStream.foreachBatch(write), checkpoint)
+    return read_slices(spark, centroids_path, bronze_schema("geolocation_data"))

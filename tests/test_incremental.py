@@ -1,22 +1,41 @@
 """Merging raw reviews batch by batch gives the full rebuild, whatever the cut."""
 
+import os
 import tempfile
 
 from pyspark.sql import functions as F
 
 from mercato.plans.incremental import apply_review_batch
 from mercato.plans.silver import SILVER_SQL
-from mercato.streaming.tables import VersionedTable
+from mercato.streaming.slices import apply_batch, read_slices
 from tests.oracle import frames_equal
 
 
 def test_review_batches_equal_rebuild(spark, odd):
     raw = spark.read.parquet(f"{odd}/order_reviews.parquet").withColumn("__b", F.col("_metadata.row_index") % 3)
-    table = VersionedTable(spark, tempfile.mkdtemp(prefix="mercato-merge-", dir="/tmp") + "/reviews")
-    out = None
-    for version, b in enumerate((2, 0, 1)):
-        out = apply_review_batch(table, raw.where(F.col("__b") == b).drop("__b"), version)
-    replay = apply_review_batch(table, raw.where(F.col("__b") == 1).drop("__b"), 2)
-    assert replay.count() == out.count()
+    path = tempfile.mkdtemp(prefix="mercato-merge-", dir="/tmp") + "/reviews"
+    for b in (2, 0, 1, 0):  # one batch is applied twice
+        out = apply_review_batch(path, raw.where(F.col("__b") == b).drop("__b"))
     ok, msg = frames_equal(out, SILVER_SQL["reviews"], odd)
     assert ok, msg
+
+
+def test_a_batch_rewrites_only_the_slices_it_touches(spark):
+    path = tempfile.mkdtemp(prefix="mercato-merge-", dir="/tmp") + "/t"
+    rows = spark.range(1000).selectExpr("id k", "'old' v").union(spark.createDataFrame([(None, "old")], "k long, v string"))
+    apply_batch(path, rows, ["k"], slices=8)
+
+    def files():
+        return {os.path.join(d, f) for d, _, names in os.walk(path) for f in names if f.endswith(".parquet")}
+
+    before = files()
+    change = spark.createDataFrame([(5, "new")], "k long, v string")
+    for _ in range(2):
+        apply_batch(path, change, ["k"], slices=8)
+        found = {r.k: r.v for r in read_slices(spark, path, rows.schema).collect()}
+        assert found == {**dict.fromkeys([None, *range(1000)], "old"), 5: "new"}
+    assert len(before - files()) == 1
+    apply_batch(path, spark.createDataFrame([(None, "new")], "k long, v string"), ["k"], slices=8)
+    assert read_slices(spark, path, rows.schema).where("k is null").collect() == [(None, "new")]
+    apply_batch(path, change.limit(0), ["k"], slices=8)
+    assert read_slices(spark, path, rows.schema).count() == 1001

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from mercato.operators.relational import keep_latest
 from mercato.plans import operations as O
 from mercato.plans.checks import report_totals
-from mercato.plans.lake import Lake
 from mercato.sources.csv import as_inferred, infer_types, scan_csv
 
 
@@ -102,16 +101,6 @@ def test_latest_row_prefers_nulls_only_where_told(spark):
     assert _rows(keep_latest(rows, ["key"], [("x", True), ("y", False)])) == {("k", None, 1, "a"), ("n", 1, 3, "z")}
 
 
-def test_builds_write_their_figures(spark, odd, work_dir):
-    lake = Lake(spark, odd, work_dir)
-    items = lake.build("silver", "order_items")
-    figures = dict(map(tuple, lake.read("figures", "order_items").collect()))
-    assert figures["price_not_positive"] == items.where("price <= 0").count()
-    lake.build("gold", "fact_order_items")
-    assert {r.lookup: r.rows_before for r in lake.read("figures", "fact_order_items").collect()} == dict.fromkeys(
-        ("orders", "products", "sellers"), items.count())
-
-
 def test_totals_of_a_report(spark):
     report = spark.createDataFrame([("PASS",), ("FAIL",), ("PASS",)], "status string")
     assert tuple(report_totals(report).first()) == (3, 2, 1)

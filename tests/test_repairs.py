@@ -7,7 +7,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from mercato.operators.components import connected_components
 from mercato.operators.relational import join_audit
 from mercato.plans.baskets import category_pair_cooccurrence
-from mercato.plans.gold import build_report, fact_orders
+from mercato.plans.gold import fact_orders
 from mercato.plans.graph import seller_components
 from mercato.plans.lake import Lake
 from mercato.sources.csv import scan_csv_typed
@@ -58,7 +58,7 @@ def test_a_rebuilt_table_leaves_the_earlier_result_readable(spark, tiny, work_di
     assert sorted(first.collect()) == sorted(second.collect()) == sorted(lake.silver("sellers").collect())
 
 
-def test_order_totals_and_build_report(spark):
+def test_order_totals(spark):
     orders = spark.createDataFrame([("o1",), ("o2",)], "order_id string")
     items = spark.createDataFrame([("o1", "p", "s", Decimal("1.50"), Decimal("0.25")), ("o1", "q", "s", Decimal("2.00"), Decimal("0.25"))],
                                   "order_id string, product_id string, seller_id string, price decimal(18,2), freight_value decimal(18,2)")
@@ -68,6 +68,3 @@ def test_order_totals_and_build_report(spark):
     fact = fact_orders(orders, items, payments, reviews)
     types = dict(fact.dtypes)
     assert {types[c] for c in ("total_price", "total_freight", "total_payment_value")} == {"decimal(18,2)"}
-    report = {(r.table_name, r.figure): r.value for r in build_report({"fact_orders": orders}, {"fact_orders": fact}).collect()}
-    assert report == {("fact_orders", "source_rows"): 2, ("fact_orders", "rows"): 2, ("fact_orders", "null_nums_items"): 1,
-                      ("fact_orders", "null_total_payment_value"): 1, ("fact_orders", "null_review_score"): 2}
