@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from mercato.llm.license_texts import TELLING, TEMPLATES
-from mercato.llm.words import LETTERS, documents, find_words, map_texts, text_buffer
+from mercato.llm.words import LETTERS, Words, documents, find_words, map_texts, text_buffer
 from mercato.sources import read_table
 
 #: Words in a fingerprint, runs that compete for one, and words that an alignment may shift.
@@ -103,25 +103,47 @@ class Index:
 
 
 @lru_cache(maxsize=20_000)
-def align(template: bytes, text: bytes, band: int = BAND) -> tuple[int, int, int]:
+def align(template: bytes, text: bytes, band: int = BAND) -> tuple[int, int, int, int, int]:
     """Best local alignment of two sequences of word hashes within a band around a shift of
-    ``band``: words in common, and first and last-plus-one word of the passage in ``text``.
+    ``band``: words in common, and first and last-plus-one word in ``text`` and in ``template``.
     A common word counts 1; a replaced, missing or added one costs a half."""
     a, b = np.frombuffer(template, np.uint64).tolist(), np.frombuffer(text, np.uint64).tolist()
-    best, above = (0, 0, 0, 0), {}
+    best, above = (0, 0, 0, 0, 0, 0), {}
     for i, word in enumerate(a):
         row = {}
         for j in range(i, min(i + 2 * band + 1, len(b))):
-            score, common, start = above.get(j - 1, (0, 0, j))
+            score, common, start, own = above.get(j - 1, (0, 0, j, i))
             same = word == b[j]
-            cell = (score + 1, common + 1, start) if same else (score - 0.5, common, start)
-            for score, common, start in (above.get(j, (0, 0, j)), row.get(j - 1, (0, 0, j))):
-                cell = max(cell, (score - 0.5, common, start))
-            row[j] = cell if cell[0] > 0 else (0, 0, j + 1)
+            cell = (score + 1, common + 1, start, own) if same else (score - 0.5, common, start, own)
+            for score, common, start, own in (above.get(j, (0, 0, j, i)), row.get(j - 1, (0, 0, j, i))):
+                cell = max(cell, (score - 0.5, common, start, own))
+            row[j] = cell if cell[0] > 0 else (0, 0, j + 1, i + 1)
             if same and row[j][0] > best[0]:
-                best = (*row[j], j + 1)
+                best = (*row[j], j + 1, i + 1)
         above = row
-    return best[1], best[2], best[3]
+    return best[1], best[2], best[4], best[3], best[5]
+
+
+def chain(pieces: list[tuple[int, int, int, int, int]]) -> list[tuple[int, int, int, int, int]]:
+    """Of the aligned pieces of a template, those that follow each other in the text and in the template
+    and have the most words in common. Between them lie words that were put in or left out."""
+    pieces = sorted(pieces, key=lambda p: (p[1], p[3]))
+    best: list[tuple[int, list]] = []
+    for piece in pieces:
+        common, first, _, own_first, _ = piece
+        before = max((b for b in best if b[1][-1][2] <= first + RUN and b[1][-1][4] <= own_first + RUN), default=(0, []), key=lambda b: b[0])
+        best.append((before[0] + common, before[1] + [piece]))
+    return max(best, key=lambda b: b[0])[1]
+
+
+def _piece(own: np.ndarray, low: int, high: int, words: Words, doc: int, start: int, band: int) -> tuple[int, int, int, int, int]:
+    """Align words ``low`` to ``high`` of a template that starts at about word ``start``: words in common, and first
+    and last-plus-one word in the text and in the template."""
+    begin = start + low - band
+    around = words.hashes[max(begin, int(words.first[doc])):max(min(start + high + band, int(words.first[doc + 1])), 0)]
+    pad = np.zeros(max(int(words.first[doc]) - begin, 0), np.uint64)
+    common, first, last, own_first, own_last = align(own[low:high].tobytes(), np.concatenate([pad, around]).tobytes(), band)
+    return common, begin + first, begin + last, low + own_first, low + own_last
 
 
 def find_licenses(docs: DataFrame, id: str = "doc_id", text: str = "text", templates: dict[tuple[str, str], str | tuple[str, ...]] = TEMPLATES,
@@ -142,7 +164,7 @@ def find_licenses(docs: DataFrame, id: str = "doc_id", text: str = "text", templ
         index = shared.value
         for batch, words in documents(batches, text, LETTERS):
             at, template, place = index.candidates(np.where(words.room >= RUN, words.windows(RUN), 0))
-            found, tried = {}, {}
+            found, tried, aligned = {}, {}, {}
             doc = np.searchsorted(words.first, at, "right") - 1
             likely = index.likely(doc, template, at - place)
             for d, t, start in zip(*(x[likely].tolist() for x in (doc, template, at - place))):
@@ -161,17 +183,32 @@ def find_licenses(docs: DataFrame, id: str = "doc_id", text: str = "text", templ
                     if after.startswith(b"+"):
                         name = (name[0].replace("-only", "-or-later"), name[1])
                 else:
-                    low = max(start - band, int(words.first[d]))
-                    high = min(start + len(own) + band, int(words.first[d + 1]))
-                    around = index.told(words.hashes[low:high].tobytes())
-                    if any(own_has and not has for own_has, has in zip(index.telling[t], around)):
-                        continue
-                    pad = np.zeros(low - (start - band), np.uint64)
-                    common, first, last = align(own.tobytes(), np.concatenate([pad, words.hashes[low:high]]).tobytes(), band)
-                    first, last = start - band + first, start - band + last
-                    if common / len(own) < coverage or index.told(words.hashes[first:last].tobytes()) != index.telling[t]:
+                    # Words put into the text may tear one telling phrase apart and move others away.
+                    wide = slice(max(start - len(own), int(words.first[d])), min(start + 2 * len(own), int(words.first[d + 1])))
+                    around = index.told(words.hashes[wide].tobytes())
+                    if sum(own_has and not has for own_has, has in zip(index.telling[t], around)) > 1:
                         continue
+                    if (piece := _piece(own, 0, len(own), words, d, start, band))[0] >= RUN:
+                        aligned.setdefault((d, t), []).append(piece)
+                    continue
                 found.setdefault(d, []).append((-common, -common / len(own), first, last, name))
+            for (d, t), pieces in aligned.items():
+                size = len(index.words[t])
+                while pieces:  # a template may be there several times
+                    parts = chain(pieces)
+                    # Short pieces before and after them have few fingerprints, so these are looked up here.
+                    first, last = parts[0][1], parts[-1][2]
+                    for low, high, after in ((0, parts[0][3], first - size), (parts[-1][4], size, last)):
+                        hits = (doc == d) & (template == t) & (place >= low) & (place < high) & (at >= after) & (at < after + size)
+                        if high - low > RUN and hits.any():
+                            starts, n = np.unique((at - place)[hits], return_counts=True)
+                            piece = _piece(index.words[t], low, high, words, d, int(starts[np.argmax(n)]), int(index.band[t]))
+                            parts = chain(parts + [piece]) if piece[0] >= RUN else parts
+                    pieces = [p for p in pieces if p[2] <= parts[0][1] or p[1] >= parts[-1][2]]
+                    common = min(sum(p[0] for p in parts), size)
+                    held = np.concatenate([words.hashes[p[1]:p[2]] for p in parts])
+                    if common / size >= coverage and index.told(held.tobytes()) == index.telling[t]:
+                        found.setdefault(d, []).append((-common, -common / size, parts[0][1], parts[-1][2], index.names[t]))
             rows = []
             for d, passages in found.items():
                 kept = []
