@@ -106,6 +106,8 @@ class Model:
         return np.log1p(out)
 
     def score(self, words: Words) -> np.ndarray:
+        if not self.size:  # there was nothing to tell apart
+            return np.full(len(words.counts), self.bias)
         margin = ((self.features(words) - self.centre) / self.scale) @ self.weights[:-1] + self.weights[-1]
         return 1 / (1 + np.exp(-np.clip(self.slope * margin + self.bias, -30, 30)))
 
@@ -156,10 +158,12 @@ def _newton(x: np.ndarray, y: np.ndarray, cost: np.ndarray, ridge: float, steps:
 
 
 def train(texts: list[str | None], labels: list[int], landmarks: int = LANDMARKS) -> Model:
-    """Fit landmarks, the machine and the scale of its scores to labelled texts."""
+    """Fit landmarks, the machine and the scale of its scores to labelled texts. If all have one label,
+    every text gets it as its score; without any, 0."""
     y = np.array(labels, int)
     if len(set(labels)) < 2:
-        raise ValueError("training needs texts of both labels")
+        none = np.zeros(0)
+        return Model(0, none, none, none, none, none, none, none, bias=float(y.any()))
     words = find_words(*text_buffer(pa.array(texts, pa.large_string())), TOKENS)
     model = _with_landmarks(_landmarks(words, y, landmarks))
     batch = pa.RecordBatch.from_pydict({"text": pa.array(texts, pa.large_string())})

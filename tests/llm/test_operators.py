@@ -11,6 +11,7 @@ import zlib
 
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from mercato.llm import bpe, contamination, exact, licenses, repeats, secrets, sharding, similar, toxicity, warc
 
@@ -240,8 +241,65 @@ def test_every_secret_of_a_text_without_blanks(spark):
     rows = [(1, f'{{"path":"com/some-long-path-name","token":"{one}","access_key_of_service":"{two}"}}'),
             (2, f"ka lo {one},{two} mi"), (3, "com/some-long-path-name,1"), (4, None)]
     found = secrets.candidates(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id", "word", "place").collect()
+    path = "com/some-long-path-name"
     assert [tuple(r) for r in found] == [
-        (1, 0, 1, one, 'com/some-long-path-name","token":"', '","'), (1, 0, 3, two, 'access_key_of_service":"', ""),
+        (1, 0, 0, path, '  {"path":"', '","token":"'), (1, 0, 1, one, path + '","token":"', '","'),
+        (1, 0, 3, two, 'access_key_of_service":"', ""),
         (2, 2, 0, one, "ka lo ", ","), (2, 2, 1, two, one + ",", "mi")]
     long = spark.createDataFrame([(1, f'"{one}",' * 20_000 + "1," * 500_000)], "doc_id long, text string")
     assert secrets.candidates(long).count() == 20_000
+
+
+def test_short_dotted_and_symbol_bearing_secrets_are_candidates(spark):
+    # Made-up secrets.
+    lines = {'password = "hunter2!x" ka': "hunter2!x", "password: Xk#9$vT@q2LmZp!8": "Xk#9$vT@q2LmZp!8", "lo bearer abcd.efgh.ijkl": "abcd.efgh.ijkl",
+             "token=abcdef,": "abcdef", "mi aGVsbG8.d29ybGQ.Zm9vYmFy.": "aGVsbG8.d29ybGQ.Zm9vYmFy", "export KEY='p w'": None, "plain words, no value": None}
+    found = {r.doc_id: r.candidate for r in secrets.candidates(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()}
+    assert [found.get(i) for i in range(len(lines))] == list(lines.values())
+
+
+def test_secrets_of_forms_never_trained_on(spark):
+    def finding(i: int, held_out: bool):  # made-up findings
+        value = hashlib.sha256(str(i).encode())
+        code, text, word = value.hexdigest(), base64.b64encode(value.digest()).decode(), prose(i, 1)[0]
+        short = f"{text[:4]}{'!#$%&'[i % 5]}{text[9:13]}"
+        seen = [(1, f'token = "{code[:40]}"'), (1, f"api_key: {text}"), (1, f"password={short}"), (0, f"commit {code[:40]}"), (0, f"note: {word}"),
+                (0, f"order {zlib.crc32(value.digest()):016d}")]
+        new = [(1, f'my_secret="{text[:24]}"'), (1, f"Authorization: Bearer {text[:10]}.{text[10:30]}"), (1, f'"pwd": "{short}"'), (0, f"md5 {code[:32]}"),
+               (0, f'name = "{word}"'), (0, f"version {code[:16]}")]
+        return (new if held_out else seen)[i % 6]
+
+    rows = []
+    for i in range(900):
+        label, line = finding(i, i >= 600)
+        words = prose(i, 8)
+        rows.append((i, "src/main.py", " ".join(words[:4] + [line] + words[4:]), label))
+    data = spark.createDataFrame(rows, "doc_id long, source string, text string, truth int")
+    trained = secrets.train(data.where("doc_id < 600"), label="truth")
+    flagged = {r.doc_id for r in secrets.find_secrets(data.where("doc_id >= 600"), trained).where("is_secret").collect()}
+    truth = {r[0] for r in rows[600:] if r[3]}
+    assert len(flagged & truth) / len(truth) >= 0.9 and len(flagged & truth) / len(flagged) >= 0.9
+
+
+def test_one_label_or_none_has_nothing_to_tell_apart(spark):
+    texts = spark.createDataFrame([(1, "ka lo", None, "a"), (2, "token=abcdef", 1, "a"), (3, None, 1, "a")], "doc_id long, text string, label int, source string")
+    for rows, expected in ((texts, 1.0), (texts.limit(0), 0.0), (texts.withColumn("label", F.lit(0)), 0.0)):
+        model = toxicity.train_on(rows, rows, F.lit(True), label="label")
+        assert {r.score for r in toxicity.score_texts(texts, model).collect()} == {expected}
+        assert {r.probability for r in secrets.find_secrets(texts, secrets.train(rows, label="label")).collect()} == {expected}
+
+
+@pytest.mark.parametrize("share", [0.1, 0.5, 0.9])
+def test_licenses_with_words_put_in(spark, share):
+    expected, rows = {}, []
+    for (name, kind), text in licenses.TEMPLATES.items():
+        if kind == "text":
+            words = text.split()
+            at = int(len(words) * share)
+            rows.append((len(rows), " ".join(prose(1, 9) + words[:at] + prose(2, 60) + words[at:] + prose(3, 5))))
+            expected[len(rows) - 1] = [name]
+    got = collections.defaultdict(list)
+    for r in licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect():
+        got[r.doc_id].append(r.license)
+        assert r.coverage > 0.95
+    assert got == expected
