@@ -21,7 +21,7 @@ from mercato.sources import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Rows whose place in their source's stream is found by one task.
-STRETCH_ROWS = 100_000
+STRETCH_ROWS = 10_000
 #: Two primes below 2**24; one of them shares no factor with a number of blocks.
 STEPS = (16777213, 16777199)
 
