@@ -5,8 +5,8 @@ up to a span of five, and weighs less the more it skips; so ``i-d-i-o-t`` and ``
 close to ``idiot``. The kernel of two texts sums a power of this likeness over their words.
 
 Landmarks are words from labelled texts, mostly ones typical of toxic texts. A text is
-described by its kernel values with the landmarks (Nystroem features), on which the machine is
-trained. Subsequences of landmarks are looked up in one small table, so that scoring a text
+described by its kernel values with the landmarks, multiplied by the inverse square root of the
+landmarks' own kernel (Nyström features); on these the machine is trained. Subsequences of landmarks are looked up in one small table, so that scoring a text
 takes a few array operations and no pairwise string comparison.
 """
 
@@ -66,21 +66,21 @@ class Model:
     centre: np.ndarray
     scale: np.ndarray
     weights: np.ndarray
+    root: np.ndarray
     slope: float = 1.0
     bias: float = 0.0
 
-    def features(self, words: Words) -> np.ndarray:
-        """Each document's kernel values with the landmarks, and its length, as logarithms."""
-        _, first, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
-        own, most = np.full(len(first), 1e-9), np.zeros(len(first))
+    def kernel(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The kernel of words with the landmarks, for those close to any, and each word's row there or -1."""
+        own, most = np.full(len(starts), 1e-9), np.zeros(len(starts))
         found = []
-        for word, code, weight in _subsequences(words.data, words.starts[first], words.ends[first]):
-            own += np.bincount(word, minlength=len(first)) * weight ** 2
-            most += np.bincount(word, self.best[code], minlength=len(first)) * weight
+        for word, code, weight in _subsequences(data, starts, ends):
+            own += np.bincount(word, minlength=len(starts)) * weight ** 2
+            most += np.bincount(word, self.best[code], minlength=len(starts)) * weight
             found.append((word, code, weight))
         own = np.sqrt(own)
         near = np.flatnonzero(most >= CLOSE * own)  # no other word can be close to any landmark
-        number = np.full(len(first), -1)
+        number = np.full(len(starts), -1)
         number[near] = np.arange(len(near))
         cells, values = [np.zeros(0, np.int64)], [np.zeros(0)]
         for word, code, weight in found:
@@ -95,15 +95,27 @@ class Model:
         kernel = np.zeros_like(alike)
         kernel[word, landmark] = np.minimum(alike[word, landmark], 1) ** POWER
         number[near[~kernel.any(axis=1)]] = -1
+        return kernel, number
+
+    def sums(self, words: Words) -> np.ndarray:
+        """Each document's Nyström features: its kernel values with the landmarks, times the inverse square
+        root of the landmarks' own kernel. Their products approximate the kernel of two documents."""
+        _, first, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
+        kernel, number = self.kernel(words.data, words.starts[first], words.ends[first])
         row = number[inverse]
         close = row >= 0
-        out = np.zeros((len(words.counts), self.size + 1))
+        out = np.zeros((len(words.counts), self.size))
         doc = np.repeat(np.arange(len(words.counts)), words.counts)[close]
         if len(doc):
             begin = np.flatnonzero(np.diff(doc, prepend=-1))
-            out[doc[begin], :-1] = np.add.reduceat(kernel[row[close]], begin)
-        out[:, -1] = words.counts
-        return np.log1p(out)
+            out[doc[begin]] = np.add.reduceat(kernel[row[close]], begin)
+        return out @ self.root
+
+    def features(self, words: Words) -> np.ndarray:
+        """The Nyström features and the document's length, both on a logarithmic scale, so that neither long
+        texts nor repeated words outweigh all others."""
+        sums = np.column_stack([self.sums(words), words.counts])
+        return np.sign(sums) * np.log1p(np.abs(sums))
 
     def score(self, words: Words) -> np.ndarray:
         if not self.size:  # there was nothing to tell apart
@@ -140,7 +152,13 @@ def _with_landmarks(landmarks: list[bytes]) -> Model:
     table /= np.sqrt(own).astype(np.float32)
     code, landmark = np.nonzero(table)
     ends, none = np.searchsorted(code, np.arange(len(table) + 1)), np.zeros(0)
-    return Model(len(landmarks), ends, landmark, table[code, landmark].astype(float), table.max(axis=1), none, none, none)
+    model = Model(len(landmarks), ends, landmark, table[code, landmark].astype(float), table.max(axis=1), none, none, none, none)
+    lengths = np.array([len(w) for w in landmarks])
+    rows, number = model.kernel(data, np.cumsum(lengths) - lengths, np.cumsum(lengths))
+    own = np.where((number >= 0)[:, None], rows[number], 0) if len(rows) else np.zeros((len(landmarks),) * 2)
+    values, vectors = np.linalg.eigh((own + own.T) / 2)
+    kept = values > 1e-6  # words without subsequences have no kernel
+    return replace(model, root=(vectors[:, kept] / np.sqrt(values[kept])) @ vectors[:, kept].T)
 
 
 def _newton(x: np.ndarray, y: np.ndarray, cost: np.ndarray, ridge: float, steps: int = 30) -> np.ndarray:
@@ -163,7 +181,7 @@ def train(texts: list[str | None], labels: list[int], landmarks: int = LANDMARKS
     y = np.array(labels, int)
     if len(set(labels)) < 2:
         none = np.zeros(0)
-        return Model(0, none, none, none, none, none, none, none, bias=float(y.any()))
+        return Model(0, none, none, none, none, none, none, none, none, bias=float(y.any()))
     words = find_words(*text_buffer(pa.array(texts, pa.large_string())), TOKENS)
     model = _with_landmarks(_landmarks(words, y, landmarks))
     batch = pa.RecordBatch.from_pydict({"text": pa.array(texts, pa.large_string())})

@@ -9,6 +9,8 @@ import random
 import re
 import zlib
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -193,6 +195,18 @@ def test_toxicity_on_unseen_and_altered_insults(spark):
     assert score[1] > 0.5 > max(score[2], score[3], score[4])
 
 
+def test_feature_products_are_the_kernel():
+    insults = ["grumblehead", "grummblehead", "snotwaffle", "kalomite", "42"]  # made-up insults and a number
+    model = toxicity._with_landmarks([w.encode() for w in insults])
+    texts = insults + ["grumblehead snotwaffle snotwaffle"]
+    words = toxicity.find_words(*toxicity.text_buffer(pa.array(texts)), toxicity.TOKENS)
+    rows, number = model.kernel(words.data, words.starts[:4], words.ends[:4])
+    features, kernel = model.sums(words), rows[number]
+    assert kernel[0, 1] > 0.3 and kernel[0, 2] == 0
+    assert np.allclose(features[:4] @ features[:4].T, kernel[:, :4]) and not features[4].any()
+    assert np.allclose(features[5] @ features[:4].T, kernel[0, :4] + 2 * kernel[2, :4])
+
+
 def test_licenses_with_changes(spark):
     mit = " ".join(licenses.TEMPLATES["MIT", "text"].split())
     rows = [(1, "ka lo. Released under the MIT license! mi"), (2, "Copyright ka. " + mit.replace("free of charge", "gratis").lower() + " lo"),
