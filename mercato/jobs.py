@@ -479,9 +479,10 @@ def person_address_history(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 
 def quarantine_bad_timestamps(spark: SparkSession, bronze_dir: str, strict: bool = False) -> DataFrame:
-    """Type the dates of orders, lines and reviews; rows with an impossible date are set aside whole."""
+    """Type the dates of orders, lines and reviews; rows with an impossible date are set aside whole.
+    With ``strict``, one such date is an error, and nothing is accepted."""
     lake = lake_for(spark, bronze_dir)
-    split = {t: O.type_timestamps(lake.bronze(t), columns, t, strict) for t, columns in TEXT_TIMESTAMPS.items()}
+    split = O.type_timestamps({t: lake.bronze(t) for t in TEXT_TIMESTAMPS}, TEXT_TIMESTAMPS, strict)
     return O.invalid_timestamps({t: s.quarantined for t, s in split.items()}, TEXT_TIMESTAMPS,
                                 {"orders_info": "order_id", "order_items": "order_id", "order_reviews": "review_id"})
 

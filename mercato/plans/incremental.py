@@ -1,11 +1,15 @@
-"""Incremental maintenance of silver reviews: batches are merged by review id instead of
-rebuilding the table from all raw rows."""
+"""Incremental maintenance of silver reviews and of the order fact: batches are merged by key
+instead of rebuilding the tables from all raw rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from mercato.operators.relational import left_join
+from mercato.plans import gold as G
 from mercato.plans import silver as S
+from mercato.session import written
 from mercato.streaming.slices import SLICES, apply_batch, read_slices
 
 REVIEW_BASE = ("review_id", "order_id", "review_score", "review_comment_title", "review_comment_message",
@@ -22,3 +26,38 @@ def apply_review_batch(path: str, raw_batch: DataFrame, slices: int = SLICES) ->
     batch = S.parse_reviews(raw_batch).select(*REVIEW_BASE)
     apply_batch(path, S.latest_reviews(batch), ["review_id"], S.latest_reviews, slices=slices)
     return S.flag_multiple_reviews(read_slices(raw_batch.sparkSession, path, batch.schema))
+
+
+REVIEWED = ("review_score", "has_comment")
+
+
+def apply_order_batch(folder: str, orders: DataFrame, items: DataFrame, payments: DataFrame, reviews: DataFrame,
+                      slices: int = SLICES) -> DataFrame:
+    """Merge a batch of raw rows into the order fact kept in ``folder`` and return the whole fact.
+
+    A batch brings each of its orders whole, with all lines and payments known so far; they replace what
+    an earlier batch brought. Reviews may come in any batch. As a review id counts only once, a review can
+    also leave an order of an earlier batch for another one, and then that order's row changes too.
+
+    The fact is written before the reviews. If the job stops in between, applying the batch again finds
+    the same orders to change. Applying any earlier batch again changes nothing."""
+    spark, facts_path, reviews_path = orders.sparkSession, f"{folder}/fact_orders", f"{folder}/reviews"
+    new_reviews = written(S.latest_reviews(S.parse_reviews(reviews).select(*REVIEW_BASE)), "new-reviews")
+    no_reviews = new_reviews.limit(0)
+    new = G.fact_orders(S.clean_orders(orders), S.clean_order_items(items), S.clean_payments(payments),
+                        no_reviews).drop(*REVIEWED)
+    new = written(new, "new-orders")
+
+    known = read_slices(spark, reviews_path, new_reviews.schema)
+    replaced = known.join(new_reviews.select("review_id"), "review_id", "left_semi")
+    changed = written(new.select("order_id").union(new_reviews.select("order_id")).union(replaced.select("order_id"))
+                      .where("order_id IS NOT NULL").distinct(), "changed-orders")
+    rivals = known.join(changed, "order_id", "left_semi").select(*REVIEW_BASE).unionByName(new_reviews)
+    latest = G.latest_review_per_order(S.latest_reviews(rivals)).join(changed, "order_id", "left_semi")
+
+    schema = new.join(latest.select("order_id", *REVIEWED), "order_id", "left").select(*new.columns, *REVIEWED).schema
+    earlier = (read_slices(spark, facts_path, schema).drop(*REVIEWED).join(changed, "order_id", "left_semi")
+               .join(new.select("order_id"), "order_id", "left_anti").select(*new.columns))
+    apply_batch(facts_path, left_join(new.unionByName(earlier), latest, "order_id", list(REVIEWED)), ["order_id"], slices=slices)
+    apply_batch(reviews_path, new_reviews, ["review_id"], S.latest_reviews, slices=slices)
+    return read_slices(spark, facts_path, schema)

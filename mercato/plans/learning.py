@@ -145,43 +145,34 @@ def monthly_category_demand(fact_order_items: DataFrame, dim_products: DataFrame
         F.count_distinct("order_id").alias("orders"))
 
 
+def forecast_demand(demand: DataFrame, horizon: int = 3) -> DataFrame:
+    """Forecast each category's ``orders`` for the ``horizon`` months after the last full one.
+
+    ``demand`` has a row for each ``product_category_name_english`` and month ``m`` with orders; absent
+    months count 0. The forecast follows a straight line through the logarithms of all full months. Months at
+    either end with under a tenth of the median month's orders are partial and left out."""
+    name = "product_category_name_english"
+    months = demand.groupBy("m").agg(F.sum("orders").alias("n"))
+    full = F.broadcast(months.crossJoin(months.agg((F.median("n") / 10).alias("least"))).where("n >= least")
+                       .agg(F.min("m").alias("first_m"), F.max("m").alias("last_m")))
+    nothing = demand.select(name).distinct().crossJoin(full).select(
+        name, F.explode(F.sequence("first_m", "last_m")).alias("m"), F.lit(0).cast("bigint").alias("orders"))
+    known = demand.crossJoin(full).where("m BETWEEN first_m AND last_m").select(name, "m", "orders")
+    series = known.union(nothing).groupBy(name, "m").agg(F.sum("orders").alias("orders")).withColumn("level", F.log1p("orders"))
+    lines = series.groupBy(name).agg(
+        F.max("m").alias("last_m"), F.avg("orders").alias("trailing_mean_orders"), F.avg("level").alias("level"),
+        F.avg("m").alias("middle"), F.coalesce(F.regr_slope("level", "m"), F.lit(0.0)).alias("slope"))
+    ahead = lines.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("months_ahead")) \
+        .withColumn("m", F.col("last_m") + F.col("months_ahead"))
+    expected = F.expm1(F.col("level") + F.col("slope") * (F.col("m") - F.col("middle")))
+    return ahead.select(name, F.format_string("%04d-%02d", F.floor(F.col("m") / 12), F.col("m") % 12 + 1).alias("month"), "months_ahead",
+                        F.greatest(expected, F.lit(0.0)).alias("forecast_orders"), "trailing_mean_orders")
+
+
 def category_demand_forecast(fact_order_items: DataFrame, dim_products: DataFrame, fact_orders: DataFrame,
                              horizon: int = 3) -> DataFrame:
-    """Per category: a log-linear trend fitted on all full months (absent months
-    count 0), forecasting the ``horizon`` months after the last full one. Months at either end
-    with under a tenth of the median month's orders are partial and left out. Each
-    category is one small group (one row per month), fitted where it lives."""
-    import numpy as np
-    import pandas as pd
-
-    demand = monthly_category_demand(fact_order_items, dim_products, fact_orders)
-    months = demand.groupBy("m").agg(F.sum("orders").alias("n"))
-    last = months.crossJoin(months.agg((F.median("n") / 10).alias("least"))).where("n >= least") \
-        .agg(F.min("m").alias("first_m"), F.max("m").alias("last_m"))
-    grouped = demand.crossJoin(F.broadcast(last))
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        last_m = int(pdf["last_m"].iloc[0])
-        months = np.arange(int(pdf["first_m"].iloc[0]), last_m + 1)
-        series = pdf.set_index("m")["orders"].reindex(months, fill_value=0).to_numpy(dtype=float)
-        x = months - months[0]
-        slope, intercept = np.polyfit(x, np.log1p(series), 1) if len(x) > 1 else (0.0, float(np.log1p(series[0])))
-        future = np.arange(1, horizon + 1)
-        pred = np.expm1(intercept + slope * (x[-1] + future)).clip(min=0.0)
-        return pd.DataFrame({
-            "product_category_name_english": pdf["product_category_name_english"].iloc[0],
-            "month_index": (last_m + future).astype("int64"),
-            "months_ahead": future.astype("int32"),
-            "forecast_orders": pred,
-            "trailing_mean_orders": float(series.mean()),
-        })
-
-    schema = ("product_category_name_english string, month_index bigint, months_ahead int, "
-              "forecast_orders double, trailing_mean_orders double")
-    out = grouped.groupBy("product_category_name_english").applyInPandas(fit, schema)
-    month = F.format_string("%04d-%02d", F.floor(F.col("month_index") / 12), F.col("month_index") % 12 + 1)
-    return out.select("product_category_name_english", month.alias("month"), "months_ahead", "forecast_orders",
-                      "trailing_mean_orders")
+    """Monthly orders expected for each English category, see :func:`forecast_demand`."""
+    return forecast_demand(monthly_category_demand(fact_order_items, dim_products, fact_orders), horizon)
 
 
 def repeat_purchase_propensity(fact_orders: DataFrame, dim_customers: DataFrame, checkouts: DataFrame,

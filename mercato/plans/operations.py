@@ -116,13 +116,17 @@ def _invalid(c: str) -> Column:
     return F.col(c).isNotNull() & parse_timestamp(c).isNull()
 
 
-def type_timestamps(raw: DataFrame, columns: Sequence[str], name: str, strict: bool = False) -> TypedRows:
-    """Write the rows whose dates are all valid, typed, and the others as they are.
-
-    With ``strict``, an invalid date fails the job and no table is returned."""
-    bad = reduce(Column.__or__, [_invalid(c) for c in columns])
-    accepted = (raw if strict else raw.where(~bad)).withColumns({c: parse_timestamp(c, strict=strict) for c in columns})
-    return TypedRows(written(accepted, f"{name}-accepted"), written(raw.where(bad), f"{name}-quarantined"))
+def type_timestamps(raw: Mapping[str, DataFrame], columns: Mapping[str, Sequence[str]], strict: bool = False) -> dict[str, TypedRows]:
+    """Write each table's rows whose dates are all valid, typed, and the others as they are.
+
+    With ``strict``, an invalid date in any table is an error, and no table's rows are accepted."""
+    bad = {t: reduce(Column.__or__, [_invalid(c) for c in columns[t]]) for t in raw}
+    quarantined = {t: written(df.where(bad[t]), f"{t}-quarantined") for t, df in raw.items()}
+    faulty = [t for t, df in quarantined.items() if strict and not df.isEmpty()]
+    if faulty:
+        raise ValueError(f"invalid dates in {', '.join(faulty)}")
+    return {t: TypedRows(written(df.where(~bad[t]).withColumns({c: parse_timestamp(c) for c in columns[t]}), f"{t}-accepted"),
+                         quarantined[t]) for t, df in raw.items()}
 
 
 def invalid_timestamps(quarantined: Mapping[str, DataFrame], columns: Mapping[str, Sequence[str]],

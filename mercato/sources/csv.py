@@ -8,12 +8,15 @@ bind columns by header name, and tell null from empty text.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StringType, StructType
 
+from mercato.session import written
+
 # Text the reader gives a quoted empty field ("") so it is not confused with a missing value.
 _EMPTY_MARK = "\u0000\u0001empty\u0001\u0000"
 
@@ -94,6 +97,19 @@ def as_inferred(text: DataFrame, types: DataFrame) -> DataFrame:
                         for c in text.columns])
 
 
+def load_inferred(spark: SparkSession, paths: Mapping[str, str], multi_line: bool = True) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Load delivered CSV files, given by table name, with the types that their values show.
+
+    Returns the typed tables and a report: the rows of :func:`infer_types` with their ``table_name``."""
+    tables, reports = {}, []
+    for name, path in paths.items():
+        text = scan_csv(spark, path, multi_line)
+        types = written(infer_types(text), f"{name}-types")
+        tables[name] = as_inferred(text, types)
+        reports.append(types.select(F.lit(name).alias("table_name"), "*"))
+    return tables, reduce(DataFrame.union, reports)
+
+
 def _number(text: Column, kind: DataType) -> Column:
     """The text as ``kind``, null if it isn't one. Whole numbers may be written ``4.0``, as files
     have them whose column once held a missing value."""

@@ -5,7 +5,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from mercato.plans.incremental import apply_review_batch
+from mercato.plans import gold, silver
+from mercato.plans.incremental import apply_order_batch, apply_review_batch
 from mercato.plans.silver import SILVER_SQL
 from mercato.streaming.slices import apply_batch, read_slices
 from tests.oracle import frames_equal
@@ -39,3 +40,37 @@ def test_a_batch_rewrites_only_the_slices_it_touches(spark):
     assert read_slices(spark, path, rows.schema).where("k is null").collect() == [(None, "new")]
     apply_batch(path, change.limit(0), ["k"], slices=8)
     assert read_slices(spark, path, rows.schema).count() == 1001
+
+
+def test_order_batches_equal_rebuild(spark):
+    """Review r1 first belongs to order a of the first batch, then to order b of the second. Order a is sent
+    again with one more line. The made-up orders, lines and payments hold nulls and a repeated payment."""
+    day = "2018-01-0{} 10:00:00".format
+    orders = spark.createDataFrame(
+        [(1, "a", "c1", "delivered", day(1)), (1, "x", "c2", None, None), (2, "b", "c3", " Shipped ", day(2)), (3, "a", "c1", "delivered", day(1))],
+        "b int, order_id string, customer_id string, order_status string, order_purchase_timestamp string").selectExpr(
+        "*", "order_purchase_timestamp order_approved_at", "string(null) order_delivered_carrier_date",
+        "'no date' order_delivered_customer_date", "string(null) order_estimated_delivery_date")
+    items = spark.sql("""SELECT b, o order_id, i order_item_id, p product_id, 's' seller_id, string(null) shipping_limit_date,
+        decimal(1.5) price, decimal(2) freight_value FROM VALUES (1, 'a', 1, 'p'), (2, 'b', 1, 'p'), (3, 'a', 1, 'p'), (3, 'a', 2, 'q') t(b, o, i, p)""")
+    payments = spark.sql("""SELECT b, o order_id, 1 payment_sequential, k payment_type, 1 payment_installments, decimal(3.5) payment_value
+        FROM VALUES (1, 'a', 'voucher'), (1, 'a', 'voucher'), (3, 'a', 'voucher'), (3, 'a', 'voucher'), (2, 'none', 'voucher') t(b, o, k)""")
+    reviews = spark.createDataFrame(
+        [(1, "r1", "a", 5, "good", day(3)), (1, "r0", "a", 2, None, day(2)), (2, "r1", "b", 1, None, day(4))],
+        "b int, review_id string, order_id string, review_score int, review_comment_message string, review_creation_date string"
+    ).selectExpr("*", "string(null) review_comment_title", "review_creation_date review_answer_timestamp")
+    raw = [orders, items, payments, reviews]
+    folder = tempfile.mkdtemp(prefix="mercato-merge-", dir="/tmp")
+
+    def apply(b):
+        return apply_order_batch(folder, *[t.where(F.col("b") == b).drop("b") for t in raw], slices=2)
+
+    assert {r.order_id: r.review_score for r in apply(1).collect()} == {"a": 5, "x": None}
+    assert {r.order_id: r.review_score for r in apply(2).collect()} == {"a": 2, "b": 1, "x": None}
+    last = apply(3).collect()
+    whole = [t.where("b != 1 OR order_id = 'x'").drop("b") for t in raw[:3]] + [reviews.drop("b")]
+    clean = (silver.clean_orders, silver.clean_order_items, silver.clean_payments, silver.clean_reviews)
+    rebuilt = gold.fact_orders(*[f(t) for f, t in zip(clean, whole)]).collect()
+    by_id = lambda rows: {r.order_id: r for r in rows}
+    assert len(last) == 3 and by_id(last) == by_id(rebuilt)
+    assert by_id(apply(2).collect()) == by_id(last)

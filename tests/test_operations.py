@@ -1,6 +1,7 @@
 """Operations reports and typed loading, on small made-up rows with expected results by hand."""
 
 import datetime as dt
+import glob
 from decimal import Decimal
 
 import pytest
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from mercato.operators.relational import keep_latest
 from mercato.plans import operations as O
 from mercato.plans.checks import report_totals
-from mercato.sources.csv import as_inferred, infer_types, scan_csv
+from mercato.session import shared_work_dir
+from mercato.sources.csv import infer_types, load_inferred, scan_csv
 
 
 def _rows(df):
@@ -74,15 +76,20 @@ def test_address_versions_follow_runs_of_orders(spark):
 def test_rows_with_invalid_dates_are_set_aside_whole(spark):
     raw = spark.createDataFrame([("a", 1, "2018-01-02 03:04:05"), ("b", 1, None), ("c", 2, "2018-02-30 00:00:00"), ("c", 2, "2018-02-30 00:00:00"), ("d", 1, "")],
                                 "order_id string, order_item_id int, shipping_limit_date string")
-    split = O.type_timestamps(raw, ["shipping_limit_date"], "lines")
+    columns = {"lines": ["shipping_limit_date"], "sound": ["shipping_limit_date"]}
+    sound = raw.where("order_id < 'c'")
+    split = O.type_timestamps({"lines": raw}, columns)["lines"]
     assert _rows(split.accepted) == {("a", 1, dt.datetime(2018, 1, 2, 3, 4, 5)), ("b", 1, None)}
     assert split.quarantined.exceptAll(raw).count() == 0 and split.quarantined.count() == 3
     found = O.invalid_timestamps({"lines": split.quarantined}, {"lines": ["shipping_limit_date"]}, {"lines": "order_id"})
     assert sorted(map(tuple, found.collect())) == [("lines", "shipping_limit_date", "c", 2, "2018-02-30 00:00:00")] * 2 + [
         ("lines", "shipping_limit_date", "d", 1, "")]
-    with pytest.raises(Exception, match="Invalid timestamp"):
-        O.type_timestamps(raw, ["shipping_limit_date"], "lines", strict=True)
-    assert O.type_timestamps(raw.where("order_id < 'c'"), ["shipping_limit_date"], "lines", strict=True).accepted.count() == 2
+    assert O.type_timestamps({"sound": sound}, columns, strict=True)["sound"].accepted.count() == 2
+    accepted = lambda: glob.glob(f"{shared_work_dir(spark).removeprefix('file:')}/sound-accepted-*")
+    before = accepted()
+    with pytest.raises(ValueError, match="invalid dates in lines"):
+        O.type_timestamps({"sound": sound, "lines": raw}, columns, strict=True)
+    assert accepted() == before  # not even the sound table
 
 
 def test_csv_types_follow_all_values(spark, tmp_path):
@@ -91,7 +98,9 @@ def test_csv_types_follow_all_values(spark, tmp_path):
     types = infer_types(text)
     assert _rows(types) == {("whole", 3, 1, "bigint"), ("big", 3, 0, "double"), ("number", 3, 0, "double"), ("text", 3, 0, "string"),
                             ("none", 3, 3, "double"), ("date", 3, 1, "string")}
-    typed = as_inferred(text, types)
+    tables, report = load_inferred(spark, {"t": str(tmp_path / "t.csv")})
+    typed = tables["t"]
+    assert _rows(report) == {("t", *row) for row in _rows(types)}
     assert [r.whole for r in typed.orderBy("number").collect()] == [None, 7, -3] and dict(typed.dtypes)["big"] == "double"
 
 
