@@ -7,8 +7,8 @@ written once and answers any number of searches without touching the texts again
 A search takes phrases, looks up how often each of their words occurs in the segment, and
 starts from the rarest word's positions, moved back by the word's place in the phrase. Word
 after word, rarer ones first, these lists of possible starts are intersected with the other
-words' lists. With ``slack`` above 0 a word may lie that many places away from where it
-should, which finds near matches as well as exact ones.
+words' lists. With ``slack`` above 0 a word may lie that many places away from where the rarest
+one puts it, within the same document, which finds near matches as well as exact ones.
 
 Documents are never shuffled. Phrases travel to the tasks in blocks of bounded size.
 """
@@ -98,13 +98,15 @@ def _search(segment: dict, phrases: Phrases, slack: int) -> tuple[np.ndarray, np
         start = positions[bounds[anchor][row] + np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)] - offset[row]
         doc = np.searchsorted(first, start + offset[row], "right") - 1
         inside = (start >= first[doc]) & (start + phrases.length[phrase[row]] <= first[doc + 1])
-        row, start = row[inside], start[inside]
+        row, start, doc = row[inside], start[inside], doc[inside]
         for k in range(1, phrases.terms.shape[1]):
             offset = rarest_first[block, k][row]
-            due = term[phrase[row], offset] << 32 | np.maximum(start + offset - slack, 0)
+            word = term[phrase[row], offset] << 32
+            due = word | np.maximum(start + offset - slack, first[doc])
+            latest = word | np.minimum(start + offset + slack, first[doc + 1] - 1)
             near = listed[np.minimum(np.searchsorted(listed, due), len(listed) - 1)]
-            there = (near >= due) & (near <= due + 2 * slack) | ~phrases.used[phrase[row], offset]
-            row, start = row[there], start[there]
+            there = (near >= due) & (near <= latest) | ~phrases.used[phrase[row], offset]
+            row, start, doc = row[there], start[there], doc[there]
         found.append((phrase[row], start))
     return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
 

@@ -123,6 +123,20 @@ def test_phrases(spark, docs, texts, empty, block, monkeypatch):
     assert contamination.find_phrases(contamination.build_index(empty), near).count() == 0
 
 
+@pytest.mark.parametrize("slack", [0, 1])
+def test_near_phrases_stay_inside_one_document(spark, slack):
+    texts = ["aa bb cc dd", "ee bb cc", "bb xx cc ee", None, "cc ee bb", "bb cc ee"]
+    index = contamination.build_index(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1))
+    phrase = ["bb", "cc", "ee"]
+
+    def near(words):
+        return any(all(phrase[k] in words[max(0, start + k - slack):start + k + slack + 1] for k in range(3))
+                   for start in range(len(words) - 2))
+
+    found = contamination.find_phrases(index, spark.createDataFrame([(1, " ".join(phrase))], "item_id long, text string"), slack=slack)
+    assert {r.id for r in found.where("n_hit > 0").collect()} == {i for i, t in enumerate(texts) if near((t or "").split())}
+
+
 def test_byte_pairs_round_trip(docs, texts):
     vocabulary = bpe.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     library = tiktoken.Encoding("own", pat_str=bpe.SPLIT, mergeable_ranks=vocabulary.ranks, special_tokens={})
