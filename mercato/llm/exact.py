@@ -2,10 +2,10 @@
 
 The first pass sets each text's digest as a few bits of a filter and keeps the bits that were
 set more than once. In the second pass a text whose bits aren't all among them is unique for
-certain: its row goes straight to the result. Only digests that may repeat are shuffled and
+certain: its row goes straight to the result. Only rows that may repeat are shuffled and
 grouped, so a false hit costs some work and never a wrong result.
 
-Texts themselves are never moved. The filter has about 24 bits a row up to a bound; beyond
+The first pass moves bit numbers with their counts, and texts themselves are never moved. The filter has about 24 bits a row up to a bound; beyond
 it, the filter fills up and more digests are grouped, with the same result.
 """
 

@@ -14,8 +14,8 @@ in another document or the same one. The search has four steps:
    neighbouring ones merge into passages of maximal length.
 4. Remove every word that such a passage covers, in one more pass over the texts.
 
-Only hashes move between tasks, first merged within each task, so one passage in a third of
-all documents costs a few rows a task. The filter's size is bounded: beyond about 30 million
+The search moves only hashes between tasks, first merged within each task, so one passage in a
+third of all documents costs a few rows a task. The last pass joins the texts with the positions found. The filter's size is bounded: beyond about 30 million
 blocks it lets more windows through to the exact count, which makes the job slower, not less
 exact.
 """
