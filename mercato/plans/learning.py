@@ -4,10 +4,13 @@ the last character of its id is 0, 1, 2 or 3."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions import elapsed_days, haversine_km, hours_between, normalize_text
+from mercato.session import shared_work_dir
 
 TEST_SUFFIXES = ("0", "1", "2", "3")
 
@@ -66,7 +69,7 @@ def _order_features(fact_orders: DataFrame, dim_customers: DataFrame, fact_order
 
 
 def _fit_predict(train: DataFrame, test: DataFrame, numeric: list[str], categorical: list[str], label: str, model):
-    from pyspark.ml import Pipeline
+    from pyspark.ml import Pipeline, PipelineModel
     from pyspark.ml.feature import Imputer, StringIndexer, VectorAssembler
 
     idx = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in categorical]
@@ -75,6 +78,12 @@ def _fit_predict(train: DataFrame, test: DataFrame, numeric: list[str], categori
     asm = VectorAssembler(inputCols=imputed + [f"{c}_idx" for c in categorical], outputCol="features",
                           handleInvalid="keep")
     fitted = Pipeline(stages=[*idx, imp, asm, model]).fit(train)
+    if getattr(fitted.stages[-1], "hasSummary", False):
+        # The summary of the training refers to the session and would travel to the tasks with the model, which
+        # fails once the session has observed a write. A model read from its file has none.
+        path = f"{shared_work_dir(train.sparkSession)}/model-{uuid.uuid4().hex}"
+        fitted.save(path)
+        fitted = PipelineModel.load(path)
     return fitted.transform(test)
 
 
