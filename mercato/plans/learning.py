@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions import elapsed_days, haversine_km, hours_between, normalize_text
-from mercato.session import shared_work_dir
+from mercato.session import shared_work_dir, written
 
 TEST_SUFFIXES = ("0", "1", "2", "3")
 
@@ -32,19 +32,22 @@ def standardized_rfm(rfm: DataFrame) -> DataFrame:
         for k in feats])
 
 
+#: Centres that move less than this have stopped: tasks add their sums in any order, so the last digits of a
+#: centre change for ever. One person of a thousand million who changes the cluster moves it further.
+STILL = 1e-12
+MOST_STEPS = 2**31 - 1
+
+
 def customer_segments(rfm: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     """K-means on standardized RFM features, run until centres stop moving. Each person gets
     the nearest centre; centres are reported as the mean of their members."""
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    z = standardized_rfm(rfm)
+    z = written(standardized_rfm(rfm), "rfm")
     cols = ["z_recency", "z_frequency", "z_monetary"]
     vec = VectorAssembler(inputCols=cols, outputCol="features").transform(z)
-    steps, model = 100, None
-    while model is None or model.summary.numIter >= steps:  # stopped by the limit, not by convergence
-        steps *= 2
-        model = KMeans(k=k, seed=seed, maxIter=steps, tol=0.0, featuresCol="features", predictionCol="cluster").fit(vec)
+    model = KMeans(k=k, seed=seed, maxIter=MOST_STEPS, tol=STILL, featuresCol="features", predictionCol="cluster").fit(vec)
     assigned = model.transform(vec).drop("features").withColumn("cluster", F.col("cluster").cast("int"))
     centres = assigned.groupBy("cluster").agg(*[F.avg(c).alias(f"c_{c[2:]}") for c in cols])
     return assigned.join(F.broadcast(centres), "cluster").select(
