@@ -71,6 +71,12 @@ def _order_features(fact_orders: DataFrame, dim_customers: DataFrame, fact_order
         F.month(p).cast("double").alias("month"))
 
 
+def _kept_features(df: DataFrame, *columns: str) -> DataFrame:
+    """The columns that a model needs, written once. Training passes over its rows hundreds of times, in as many
+    tasks as the table has parts: a join leaves a part for each shuffle partition, a small table has few."""
+    return written(df.select(*columns), "features")
+
+
 def _fit_predict(train: DataFrame, test: DataFrame, numeric: list[str], categorical: list[str], label: str, model):
     from pyspark.ml import Pipeline, PipelineModel
     from pyspark.ml.feature import Imputer, StringIndexer, VectorAssembler
@@ -105,6 +111,7 @@ def low_review_classifier(fact_orders: DataFrame, dim_customers: DataFrame, fact
     numeric = ["delivery_days", "late_hours", "approval_hours", "promised_days", "price", "freight", "paid",
                "lines", "sellers", "max_freight", "geolocation_lat", "geolocation_lng", "zip2", "hour", "dow"]
     categorical = ["customer_state", "order_status"]
+    df = _kept_features(df, "order_id", "label", *numeric, *categorical)
     train, test = df.where(~is_test("order_id")), df.where(is_test("order_id"))
     gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=4, seed=7, maxBins=64)
     out = _fit_predict(train, test, numeric, categorical, "label", gbt)
@@ -139,6 +146,7 @@ def delivery_days_regression(fact_orders: DataFrame, dim_customers: DataFrame, f
     numeric = ["price", "freight", "lines", "sellers", "max_freight", "geolocation_lat", "geolocation_lng", "zip2",
                "szip2", "s_lat", "s_lng", "distance_km", "weight", "volume", "hour", "dow", "month"]
     categorical = ["customer_state", "seller_state"]
+    df = _kept_features(df, "order_id", "target", "label", *numeric, *categorical)
     train, test = df.where(~is_test("order_id")), df.where(is_test("order_id"))
     gbt = GBTRegressor(labelCol="label", featuresCol="features", maxIter=60, maxDepth=5, seed=7, maxBins=64,
                        lossType="absolute")
@@ -220,6 +228,7 @@ def repeat_purchase_propensity(fact_orders: DataFrame, dim_customers: DataFrame,
         F.month("f.order_purchase_timestamp").cast("double").alias("month"))
     numeric = ["price", "freight", "lines", "score", "days", "late_hours", "month", "pages", "newsletter", "account"]
     categorical = ["sales_channel"]
+    df = _kept_features(df, "customer_unique_id", "label", *numeric, *categorical)
     train, test = df.where(~is_test("customer_unique_id")), df.where(is_test("customer_unique_id"))
     lr = LogisticRegression(labelCol="label", featuresCol="features", maxIter=100, regParam=0.01)
     out = _fit_predict(train, test, numeric, categorical, "label", lr)
