@@ -91,23 +91,17 @@ def run_daily_revenue(spark: SparkSession, source: str, orders: DataFrame, check
 REVIEW_COLUMNS = ("review_id", "order_id", "review_score", "review_creation_date")
 
 
-def review_winners(stream: DataFrame) -> DataFrame:
-    """Current winning copy per review id under the latest-review rule, as a streaming
-    aggregate whose state holds one candidate per id."""
-    from mercato.operators.relational import _sort_key
-
-    parsed = S.parse_reviews(stream).select(
-        "review_id", "order_id", "review_score", "review_comment_title", "review_comment_message",
-        "review_creation_date", "review_answer_timestamp", "has_comment")
-    rest = [(c, False) for c in ("review_score", "review_comment_title", "review_comment_message", "has_comment")]
-    key = _sort_key(list(S.REVIEW_WINNER) + rest)
-    payload = F.struct(*[F.col(c) for c in REVIEW_COLUMNS[1:]])
-    return parsed.groupBy("review_id").agg(F.max_by(payload, key).alias("w")).select("review_id", "w.*")
+def run_review_dedup(spark: SparkSession, source: str, checkpoint: str, sink: str) -> DataFrame:
+    """Keep the current version of each review in the sink, by the latest-review rule.
 
+    The sink is the only state: a batch is merged into it. Beside the columns returned it holds the
+    answer time, which the rule needs; comments only decide between copies that are equal in all of these."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        apply_batch(sink, S.latest_reviews(batch), ["review_id"], S.latest_reviews)
 
-def run_review_dedup(spark: SparkSession, source: str, checkpoint: str, sink: str) -> DataFrame:
-    """Keep the current version of each review in the sink."""
-    return _keep_current(spark, review_winners(read_stream(spark, source, "order_reviews")), ["review_id"], checkpoint, sink)
+    reviews = S.parse_reviews(read_stream(spark, source, "order_reviews")).select(*REVIEW_COLUMNS, "review_answer_timestamp")
+    _drain(reviews.writeStream.foreachBatch(write), checkpoint)
+    return read_slices(spark, sink, reviews.schema).select(*REVIEW_COLUMNS)
 
 
 def run_orders_to_silver(spark: SparkSession, source: str, checkpoint: str, sink: str) -> DataFrame:
