@@ -16,11 +16,17 @@ from mercato.sources.bronze import FILE_ORDER
 from mercato.streaming.slices import apply_batch, read_slices
 
 
-def read_stream(spark: SparkSession, source: str, raw_name: str, files_per_batch: int = 1,
+#: Bytes of raw files taken in one batch. Each batch has a fixed cost and may rewrite the whole table that it changes, so
+#: their number must not grow with the number of files.
+BATCH_SIZE = 1 << 30
+
+
+def read_stream(spark: SparkSession, source: str, raw_name: str, files_per_batch: int | None = None,
                 file_order: bool = False) -> DataFrame:
-    """Stream the raw table ``raw_name`` from Parquet files matching ``source``."""
-    df = spark.readStream.schema(bronze_schema(raw_name)).option("maxFilesPerTrigger", files_per_batch) \
-        .parquet(source)
+    """Stream the raw table ``raw_name`` from Parquet files matching ``source``, in batches of :data:`BATCH_SIZE`
+    or of ``files_per_batch`` files."""
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_SIZE)
+    df = spark.readStream.schema(bronze_schema(raw_name)).option(*limit).parquet(source)
     if file_order:
         df = df.withColumn(FILE_ORDER, F.struct(F.col("_metadata.file_path").alias("file"),
                                                 F.col("_metadata.row_index").alias("row")))
