@@ -72,9 +72,12 @@ def windowed_orders(stream: DataFrame, window: str = "1 day", watermark: str = "
 
 
 def run_windowed_orders(spark: SparkSession, source: str, checkpoint: str, sink: str, window: str = "1 day",
-                        watermark: str = "2 days") -> DataFrame:
-    """Append finished windows to a Parquet folder (exactly once through the file sink log)."""
-    agg = windowed_orders(read_stream(spark, source, "orders_info"), window, watermark)
+                        watermark: str = "2 days", files_per_batch: int = 1) -> DataFrame:
+    """Append finished windows to a Parquet folder (exactly once through the file sink log).
+
+    The watermark moves on after each batch, so ``files_per_batch`` should be the number of files that
+    arrive together: rows are late against earlier arrivals, not against their own."""
+    agg = windowed_orders(read_stream(spark, source, "orders_info", files_per_batch), window, watermark)
     _drain(agg.writeStream.outputMode("append").format("parquet").option("path", sink), checkpoint)
     return spark.read.parquet(sink)
 
