@@ -50,12 +50,13 @@ def sort_rows(df: DataFrame, order: Sequence[Column], parts: int | None = None)
 def with_positions(table: DataFrame, name: str) -> DataFrame:
     """Add each row's position from 1 in a table read straight from files, by file name and row.
 
-    Only one row a file is gathered: the number of rows in the files before it."""
+    Only one row a file is gathered: the number of rows in the files before it. That is
+    sent to all tasks, so the table itself isn't shuffled."""
     rows = table.select("*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__row"))
     counts = rows.groupBy("__file").agg(F.count("*").alias("__n"))
     before = F.sum("__n").over(Window.orderBy("__file").rowsBetween(Window.unboundedPreceding, -1))
     counts = counts.select("__file", F.coalesce(before, F.lit(0)).alias("__before"))
-    return rows.join(counts, "__file").select(*table.columns, (F.col("__before") + F.col("__row") + 1).alias(name))
+    return rows.join(F.broadcast(counts), "__file").select(*table.columns, (F.col("__before") + F.col("__row") + 1).alias(name))
 
 
 def totals_before(events: DataFrame, key: str, time: str, values: Sequence[str]) -> DataFrame:

@@ -27,10 +27,11 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mercato.operators.ordering import with_positions
 from mercato.plans import gold as G
 from mercato.plans import silver as S
 from mercato.schemas import GOLD_TABLES, SILVER_OF
-from mercato.sources.bronze import read_bronze
+from mercato.sources.bronze import FILE_ORDER, read_bronze
 from mercato.sources.files import fingerprint, read_text, write_text
 
 
@@ -142,7 +143,8 @@ class Lake:
     def _source(self, key: str) -> DataFrame:
         layer, name = key.split("/")
         if layer == "bronze":
-            return self.bronze(name, file_order=name == "geolocation_data")
+            # A number as position: tasks group pings by hash then, where text in it would make them sort all pings.
+            return with_positions(self.bronze(name), FILE_ORDER) if name == "geolocation_data" else self.bronze(name)
         return self._get(layer, name)
 
     def plan(self, layer: str, name: str) -> DataFrame:
