@@ -49,6 +49,13 @@ def run_medallion(lake: Lake, warehouse=None, refuse_on_failure: bool = False, s
     return report
 
 
+def row_digests(rows: DataFrame, n: int) -> DataFrame:
+    """128 bits of the SHA-256 of each row, and ``n``. Versions are compared by them, as whole rows are several times
+    larger to shuffle. Equal rows have equal digests: nulls equal nulls but not empty texts, and -0.0 equals 0.0."""
+    values = [(F.col(c) + F.lit(0.0) if kind == "double" else F.col(c)).cast("string").alias(c) for c, kind in rows.dtypes]
+    return rows.select(F.unhex(F.substring(F.sha2(F.to_json(F.struct(*values)), 256), 1, 32)).alias("_row"), F.lit(n).alias("_n"))
+
+
 def refresh_changed(lake: Lake) -> DataFrame:
     """Bring the lake up to date after a delivery and report, for each table, whether it was rebuilt, its rows
     before and after, and how many rows were added and removed (an altered row counts in both)."""
@@ -62,11 +69,10 @@ def refresh_changed(lake: Lake) -> DataFrame:
         if key not in rebuilt:
             parts.append(lake.spark.range(1).select(*fixed, F.lit(0).cast("long").alias("added_rows"), F.lit(0).cast("long").alias("removed_rows")))
             continue
-        rows = lake.read_version(new)
-        versions = rows.withColumn("_n", F.lit(1))
+        versions = row_digests(lake.read_version(new), 1)
         if old:
-            versions = versions.unionByName(lake.read_version(old).withColumn("_n", F.lit(-1)))
-        changes = versions.groupBy(*rows.columns).agg(F.sum("_n").alias("_n"))
+            versions = versions.union(row_digests(lake.read_version(old), -1))
+        changes = versions.groupBy("_row").agg(F.sum("_n").alias("_n"))
         parts.append(changes.agg(F.coalesce(F.sum(F.greatest("_n", F.lit(0))), F.lit(0)).alias("added_rows"),
                                  F.coalesce(F.sum(F.greatest(-F.col("_n"), F.lit(0))), F.lit(0)).alias("removed_rows"))
                      .select(*fixed, "added_rows", "removed_rows"))

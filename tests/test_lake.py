@@ -11,7 +11,7 @@ from mercato import jobs
 from mercato.operators.ordering import sort_rows, sorted_nulls_last, totals_before, with_positions
 from mercato.operators.cleaning import column_medians
 from mercato.plans.lake import TABLES, Lake
-from mercato.plans.pipeline import StoppedEarly, refresh_changed, run_medallion
+from mercato.plans.pipeline import StoppedEarly, refresh_changed, row_digests, run_medallion
 from mercato.plans.publish import CatalogWarehouse, JdbcWarehouse, ValidationFailed, load_warehouse
 from mercato.plans.sellers import customer_value_by_first_channel, late_delivery_causes, seller_history_at_purchase
 from mercato.plans.takeover import read_silver_csv
@@ -58,6 +58,14 @@ def test_a_delivery_rebuilds_only_what_it_affects(spark, raw):
     report = {r.table_name: r for r in refresh_changed(lake).collect()}
     assert {n for n, r in report.items() if r.rebuilt} == {"orders", "fact_orders", "fact_order_items"}
     assert tuple(report["orders"]) == ("orders", True, rows, rows + 2, 2, 0)
+
+
+def test_rows_have_one_digest_only_if_they_are_equal(spark):
+    day = dt.datetime(2018, 1, 5, 10)
+    rows = [("a", None, 0.0, day), ("a", None, -0.0, day), ("a", "", 0.0, day), (None, "a", 0.0, day), ("a", None, None, day),
+            ("a", None, 0.0, day + dt.timedelta(microseconds=1)), ('a","y":"b', None, 0.0, day), ("a", "b", 0.0, day)]
+    digests = [bytes(r._row) for r in row_digests(spark.createDataFrame(rows, "x string, y string, z double, t timestamp_ntz").coalesce(1), 1).collect()]
+    assert digests[0] == digests[1] and len(set(digests)) == len(rows) - 1 and {len(d) for d in digests} == {16}
     assert tuple(report["fact_order_items"])[4:] == (0, 0) and tuple(report["sellers"])[4:] == (0, 0)
 
 
