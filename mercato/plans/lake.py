@@ -32,7 +32,7 @@ from mercato.plans import gold as G
 from mercato.plans import silver as S
 from mercato.schemas import GOLD_TABLES, SILVER_OF
 from mercato.sources.bronze import FILE_ORDER, read_bronze
-from mercato.sources.files import fingerprint, read_text, write_text
+from mercato.sources.files import SMALL_FILES, fingerprint, read_text, write_text
 
 
 @dataclass(frozen=True)
@@ -162,7 +162,7 @@ class Lake:
         counted = Observation()
         marks = table.marks()
         rows = df.withColumns(marks).observe(counted, F.count("*").alias("rows"), *[c.alias(n) for n, c in table.figures().items()])
-        writer = rows.drop(*marks).write
+        writer = rows.drop(*marks).write.options(**SMALL_FILES)
         if buckets:
             writer.bucketBy(buckets, "order_id").option("path", path).format("parquet").saveAsTable(self._table(path))
         else:

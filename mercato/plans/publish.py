@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from mercato.schemas import bronze_schema
 from mercato.sources.csv import scan_csv_typed, sink_csv
+from mercato.sources.files import SMALL_FILES
 
 
 def _rows(df: DataFrame, name: str, col: str) -> DataFrame:
@@ -60,7 +61,7 @@ class CatalogWarehouse:
 
     def stage(self, name: str, df: DataFrame) -> str:
         path = f"{self.location.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-        df.write.parquet(path)
+        df.write.options(**SMALL_FILES).parquet(path)
         return path
 
     def publish(self, spark: SparkSession, staged: Mapping[str, str]) -> None:

@@ -66,6 +66,14 @@ def test_rows_have_one_digest_only_if_they_are_equal(spark):
             ("a", None, 0.0, day + dt.timedelta(microseconds=1)), ('a","y":"b', None, 0.0, day), ("a", "b", 0.0, day)]
     digests = [bytes(r._row) for r in row_digests(spark.createDataFrame(rows, "x string, y string, z double, t timestamp_ntz").coalesce(1), 1).collect()]
     assert digests[0] == digests[1] and len(set(digests)) == len(rows) - 1 and {len(d) for d in digests} == {16}
+
+
+def test_stored_tables_halve_the_space_of_ids(spark, raw):
+    lake = Lake(spark, raw, tempfile.mkdtemp(prefix="mercato-lake-", dir="/tmp"))
+    ids = spark.range(20_000).select(F.md5(F.col("id").cast("string")).alias("order_id")).coalesce(1)
+    lake.save("gold", "ids", ids)
+    path = lake.record("gold/ids").path
+    assert sum(os.path.getsize(f"{path}/{f}") for f in os.listdir(path) if f.endswith(".parquet")) < 20_000 * 24
     assert tuple(report["fact_order_items"])[4:] == (0, 0) and tuple(report["sellers"])[4:] == (0, 0)
 
 
