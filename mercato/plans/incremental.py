@@ -10,7 +10,7 @@ from mercato.operators.relational import left_join
 from mercato.plans import gold as G
 from mercato.plans import silver as S
 from mercato.session import written
-from mercato.streaming.slices import SLICES, apply_batch, read_slices
+from mercato.streaming.slices import SLICES, Changes, apply_batch, apply_changes, find_changes, read_slices
 
 REVIEW_BASE = ("review_id", "order_id", "review_score", "review_comment_title", "review_comment_message",
                "review_creation_date", "review_answer_timestamp", "has_comment")
@@ -24,7 +24,7 @@ def apply_review_batch(path: str, raw_batch: DataFrame, slices: int = SLICES) ->
     rows into batches gives the full rebuild. Whether an order has several reviews depends on rows
     in all slices, so that flag is computed anew over the merged table and isn't stored."""
     batch = S.parse_reviews(raw_batch).select(*REVIEW_BASE)
-    apply_batch(path, S.latest_reviews(batch), ["review_id"], S.latest_reviews, slices=slices)
+    apply_batch(path, batch, ["review_id"], S.latest_reviews, slices=slices)
     return S.flag_multiple_reviews(read_slices(raw_batch.sparkSession, path, batch.schema))
 
 
@@ -42,22 +42,34 @@ def apply_order_batch(folder: str, orders: DataFrame, items: DataFrame, payments
     The fact is written before the reviews. If the job stops in between, applying the batch again finds
     the same orders to change. Applying any earlier batch again changes nothing."""
     spark, facts_path, reviews_path = orders.sparkSession, f"{folder}/fact_orders", f"{folder}/reviews"
-    new_reviews = written(S.latest_reviews(S.parse_reviews(reviews).select(*REVIEW_BASE)), "new-reviews")
-    no_reviews = new_reviews.limit(0)
-    new = G.fact_orders(S.clean_orders(orders), S.clean_order_items(items), S.clean_payments(payments),
-                        no_reviews).drop(*REVIEWED)
-    new = written(new, "new-orders")
+    new_reviews = written(S.latest_reviews(S.parse_reviews(reviews).select(*REVIEW_BASE)), "new-reviews", small=True)
+    new = G.fact_orders(S.clean_orders(orders), S.clean_order_items(items), S.clean_payments(payments), new_reviews.limit(0))
+    schema = new.schema
+    new = written(new.drop(*REVIEWED), "new-orders", small=True)
 
     known = read_slices(spark, reviews_path, new_reviews.schema)
-    replaced = known.join(new_reviews.select("review_id"), "review_id", "left_semi")
-    changed = written(new.select("order_id").union(new_reviews.select("order_id")).union(replaced.select("order_id"))
-                      .where("order_id IS NOT NULL").distinct(), "changed-orders")
-    rivals = known.join(changed, "order_id", "left_semi").select(*REVIEW_BASE).unionByName(new_reviews)
-    latest = G.latest_review_per_order(S.latest_reviews(rivals)).join(changed, "order_id", "left_semi")
-
-    schema = new.join(latest.select("order_id", *REVIEWED), "order_id", "left").select(*new.columns, *REVIEWED).schema
-    earlier = (read_slices(spark, facts_path, schema).drop(*REVIEWED).join(changed, "order_id", "left_semi")
-               .join(new.select("order_id"), "order_id", "left_anti").select(*new.columns))
-    apply_batch(facts_path, left_join(new.unionByName(earlier), latest, "order_id", list(REVIEWED)), ["order_id"], slices=slices)
-    apply_batch(reviews_path, new_reviews, ["review_id"], S.latest_reviews, slices=slices)
+    reviewed = find_changes(known, new_reviews, ["review_id"], S.latest_reviews)
+    facts = read_slices(spark, facts_path, schema).drop(*REVIEWED)
+    ordered = find_changes(facts, new, ["order_id"])
+    if reviewed.none and ordered.none:
+        return read_slices(spark, facts_path, schema)
+
+    # Orders whose own rows stay, but which gain or lose a review. Most reviews come with their order, so these are few.
+    changed = ordered.added.select("order_id").union(ordered.replacing.select("order_id"))
+    replaced = known.join(reviewed.replacing.select("review_id"), "review_id", "left_semi")
+    others = written(reviewed.added.select("order_id").union(reviewed.replacing.select("order_id")).union(replaced.select("order_id"))
+                     .where("order_id IS NOT NULL").distinct().join(changed, "order_id", "left_anti"), "other-orders")
+    replacing = ordered.replacing.unionByName(facts.join(others, "order_id", "left_semi"))
+
+    # Their latest reviews, from what the table of reviews will hold.
+    earlier = written(known.select("order_id").join(changed.union(others), "order_id", "left_semi").distinct(), "reviewed-orders")
+    rivals = known.join(earlier, "order_id", "left_semi").join(reviewed.replacing.select("review_id"), "review_id", "left_anti")
+    rivals = rivals.select(*REVIEW_BASE).unionByName(reviewed.replacing).unionByName(reviewed.added)
+    latest = written(G.latest_review_per_order(rivals).select("order_id", *REVIEWED), "latest-reviews")
+
+    def with_review(rows: DataFrame) -> DataFrame:
+        return left_join(rows, latest, "order_id").select(*schema.names)
+
+    apply_changes(facts_path, Changes(with_review(ordered.added), written(with_review(replacing), "replacing")), ["order_id"], slices=slices)
+    apply_changes(reviews_path, reviewed, ["review_id"], slices=slices)
     return read_slices(spark, facts_path, schema)

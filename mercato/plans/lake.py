@@ -31,8 +31,9 @@ from mercato.operators.ordering import with_positions
 from mercato.plans import gold as G
 from mercato.plans import silver as S
 from mercato.schemas import GOLD_TABLES, SILVER_OF
+from mercato.session import SMALL_FILES
 from mercato.sources.bronze import FILE_ORDER, read_bronze
-from mercato.sources.files import SMALL_FILES, fingerprint, read_text, write_text
+from mercato.sources.files import fingerprint, read_text, write_text
 
 
 @dataclass(frozen=True)

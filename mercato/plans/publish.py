@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.schemas import bronze_schema
+from mercato.session import SMALL_FILES
 from mercato.sources.csv import scan_csv_typed, sink_csv
-from mercato.sources.files import SMALL_FILES
 
 
 def _rows(df: DataFrame, name: str, col: str) -> DataFrame:

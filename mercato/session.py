@@ -18,6 +18,10 @@ RECOMMENDED_CONF = {
     "spark.scheduler.mode": "FAIR",
 }
 
+#: Write options for Parquet tables of ids. Ids of random hex digits take half the space with them; Spark's default
+#: codec can't shorten those.
+SMALL_FILES = {"compression": "zstd"}
+
 
 def build_session(master: str | None = None, app_name: str = "mercato", conf: dict[str, str] | None = None) -> SparkSession:
     """A session with :data:`RECOMMENDED_CONF` plus ``conf``."""
@@ -44,14 +48,15 @@ def shared_work_dir(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def written(df: DataFrame, name: str, long_values: bool = False) -> DataFrame:
+def written(df: DataFrame, name: str, long_values: bool = False, small: bool = False) -> DataFrame:
     """Write ``df`` to a new folder in the shared work folder and return the written table.
 
     This cuts the lineage: a lost executor recomputes from the table, and the planner knows
     the table's size. For values of a megabyte and more set ``long_values``: Parquet else only
-    ends a page after a hundred rows, and compresses it in memory outside the heap."""
+    ends a page after a hundred rows, and compresses it in memory outside the heap. ``small`` files take
+    half the space where most columns are ids, for some more time."""
     spark = df.sparkSession
     path = f"{shared_work_dir(spark)}/{name}-{uuid.uuid4().hex}"
     pages = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "4"} if long_values else {}
-    df.write.options(**pages).parquet(path)
+    df.write.options(**pages, **(SMALL_FILES if small else {})).parquet(path)
     return spark.read.schema(df.schema).parquet(path)

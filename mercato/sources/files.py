@@ -6,10 +6,6 @@ import hashlib
 
 from pyspark.sql import SparkSession
 
-#: Write options for Parquet tables that stay. Ids of random hex digits take half the space with them; Spark's default
-#: codec can't shorten those.
-SMALL_FILES = {"compression": "zstd"}
-
 
 def _open(spark: SparkSession, path: str):
     """The path and its file system."""

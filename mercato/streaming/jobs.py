@@ -106,7 +106,7 @@ def run_review_dedup(spark: SparkSession, source: str, checkpoint: str, sink: st
     The sink is the only state: a batch is merged into it. Beside the columns returned it holds the
     answer time, which the rule needs; comments only decide between copies that are equal in all of these."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(sink, S.latest_reviews(batch), ["review_id"], S.latest_reviews)
+        apply_batch(sink, batch, ["review_id"], S.latest_reviews)
 
     reviews = S.parse_reviews(read_stream(spark, source, "order_reviews")).select(*REVIEW_COLUMNS, "review_answer_timestamp")
     _drain(reviews.writeStream.foreachBatch(write), checkpoint)
@@ -139,7 +139,7 @@ def run_zip_centroids(spark: SparkSession, source: str, checkpoint: str, sink: s
         return rows.groupBy(*PING_KEY).agg(F.min(FILE_ORDER).alias(FILE_ORDER))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        pings = apply_batch(pings_path, first_position(batch), PING_KEY, first_position, slice_by=[zip_code])
+        pings = apply_batch(pings_path, batch, PING_KEY, first_position, slice_by=[zip_code])
         zips = pings.select(zip_code).distinct()
         stored = read_slices(batch.sparkSession, pings_path, pings.schema)
         apply_batch(centroids_path, S.clean_geolocation(stored.join(zips, zip_code, "left_semi")), [zip_code])

@@ -42,6 +42,28 @@ def test_a_batch_rewrites_only_the_slices_it_touches(spark):
     assert read_slices(spark, path, rows.schema).count() == 1001
 
 
+def test_new_keys_leave_stored_files_alone(spark):
+    path = tempfile.mkdtemp(prefix="mercato-merge-", dir="/tmp") + "/t"
+
+    def apply(rows, combine=None):
+        """The files that went and the number of those that came."""
+        before = {os.path.join(d, f) for d, _, names in os.walk(path) for f in names if f.endswith(".parquet")}
+        apply_batch(path, rows, ["k"], combine, slices=2)
+        after = {os.path.join(d, f) for d, _, names in os.walk(path) for f in names if f.endswith(".parquet")}
+        return before - after, len(after - before)
+
+    old = spark.range(100).selectExpr("id k", "if(id = 0, null, 1) v", "if(id = 0, 1, null) w")
+    apply(old)
+    assert apply(old) == (set(), 0)
+    assert apply(old.selectExpr("k + 100 k", "v", "w")) == (set(), 2)
+    largest = lambda rows: rows.groupBy("k").agg(F.max("v").alias("v"), F.max("w").alias("w"))
+    assert apply(old.where("k = 5").selectExpr("k", "0 v", "w"), largest) == (set(), 0)
+    gone, came = apply(old.where("k = 0").selectExpr("k", "w v", "v w"))
+    assert gone and came
+    found = {r.k: (r.v, r.w) for r in read_slices(spark, path, old.schema).collect()}
+    assert found == {**{k: (1, None) for k in range(200)}, 100: (None, 1)}
+
+
 def test_order_batches_equal_rebuild(spark):
     """Review r1 first belongs to order a of the first batch, then to order b of the second. Order a is sent
     again with one more line. The made-up orders, lines and payments hold nulls and a repeated payment."""
