@@ -106,10 +106,11 @@ def build_report(spark: SparkSession, gold: dict[str, dict[str, int]], source_ro
     return spark.createDataFrame(rows, "table_name string, figure string, value bigint")
 
 
+# Orders come last: lines then return to their order's bucket for this look-up, and are written from there.
 FACT_ORDER_ITEMS_LOOKUPS = (
-    ("orders", "order_id", ("customer_id",)),
     ("products", "product_id", ("product_category_name",)),
     ("sellers", "seller_id", ("seller_city", "seller_state")),
+    ("orders", "order_id", ("customer_id",)),
 )
 
 

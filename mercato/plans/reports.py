@@ -438,18 +438,29 @@ FROM (SELECT c.customer_state, CAST(sum(f.price) AS DECIMAL(28,2)) AS price,
 
 def seller_customer_flows(fact_order_items: DataFrame, dim_customers: DataFrame, fact_orders: DataFrame) -> DataFrame:
     """Lines, orders, mean freight and mean floored delivery days per (seller state,
-    customer state); null states are ordinary groups."""
-    lines = _with_customer_state(fact_order_items, dim_customers)
+    customer state); null states are ordinary groups.
+
+    Lines are added up by order first, which needs no shuffle where both facts lie in buckets of ``order_id``.
+    The sums then move once, to their customer. An order's id goes with them only if the order is listed
+    several times, as it could else be counted twice in a pair."""
     pair = ["seller_state", "customer_state"]
-    agg = lines.groupBy(*pair).agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("order_id").alias("orders"),
-                                   F.avg(F.col("freight_value").cast("double")).alias("avg_freight"))
-    days = fact_orders.select("order_id", elapsed_days("order_purchase_timestamp",
-                                                       "order_delivered_customer_date").alias("d"))
-    per_order = lines.select(*pair, "order_id").distinct().join(days, "order_id", "inner")
-    dd = per_order.groupBy(*pair).agg(F.avg("d").alias("avg_delivery_days")) \
-        .select(F.col("seller_state").alias("__s"), F.col("customer_state").alias("__c"), "avg_delivery_days")
-    cond = F.col("seller_state").eqNullSafe(F.col("__s")) & F.col("customer_state").eqNullSafe(F.col("__c"))
-    return agg.join(dd, cond, "left").select(*pair, "lines", "orders", "avg_freight", "avg_delivery_days")
+    days = elapsed_days("order_purchase_timestamp", "order_delivered_customer_date")
+    orders = fact_orders.groupBy("order_id").agg(F.sum(days).alias("days"), F.count(days).alias("dated"), F.count("*").alias("listed"))
+    sums = fact_order_items.groupBy("order_id", "customer_id", "seller_state").agg(
+        F.count("*").alias("lines"), F.count("freight_value").alias("charged"), F.sum(F.col("freight_value").cast("double")).alias("freight"))
+    sums = sums.join(orders, "order_id", "left").select(
+        "customer_id", "seller_state", "lines", "charged", "freight", "days", "dated",
+        F.col("order_id").isNotNull().cast("bigint").alias("orders"), F.when(F.col("listed") > 1, F.col("order_id")).alias("repeated"))
+    # A customer listed twice in a state repeats the lines there, but not the orders.
+    states = dim_customers.repartition("customer_id").groupBy("customer_id", "customer_state").agg(F.count("*").alias("copies"))
+    located = sums.join(states, "customer_id", "left").withColumn("copies", F.coalesce("copies", F.lit(1)))
+    by_line, by_order = ["lines", "charged", "freight"], ["orders", "days", "dated"]
+    totals = located.groupBy(*pair, "repeated").agg(
+        *[F.sum(F.col(c) * F.col("copies")).alias(c) for c in by_line],
+        *[F.when(F.col("repeated").isNull(), F.sum(c)).otherwise(F.max(c)).alias(c) for c in by_order])
+    return totals.groupBy(*pair).agg(*[F.sum(c).alias(c) for c in by_line + by_order]).select(
+        *pair, "lines", "orders", F.try_divide("freight", "charged").alias("avg_freight"),
+        F.try_divide("days", "dated").alias("avg_delivery_days"))
 
 
 SELLER_CUSTOMER_FLOWS_SQL = q.with_ctes(gold_ctes("fact_order_items", "dim_customers", "fact_orders"), f"""

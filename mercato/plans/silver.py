@@ -8,7 +8,7 @@ job in DuckDB SQL over the raw tables; tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions import clean_city, normalize_text, parse_timestamp, zero_pad
@@ -171,20 +171,22 @@ def latest_reviews(parsed: DataFrame) -> DataFrame:
     return keep_latest(parsed, ["review_id"], REVIEW_WINNER)
 
 
-def flag_multiple_reviews(kept: DataFrame, counted: DataFrame | None = None) -> DataFrame:
-    return flag_repeated_keys(kept, ["order_id"], "order_has_multiple_reviews", counted).select(
+def flag_multiple_reviews(kept: DataFrame) -> DataFrame:
+    """Mark the reviews of orders that have several. An order has few, so they are counted side by side in one
+    task: rows move once, and stay there where the table is stored by order."""
+    several = F.count("*").over(Window.partitionBy("order_id")) > 1
+    return kept.withColumn("order_has_multiple_reviews", several).select(
         "review_id", "order_id", "review_score", "review_comment_title", "review_comment_message",
         "review_creation_date", "review_answer_timestamp", "order_has_multiple_reviews", "has_comment")
 
 
 def clean_reviews(reviews: DataFrame) -> DataFrame:
     """Parse, flag comments, keep the latest copy per review id, then flag orders that
-    still have several reviews. Those orders are found from ids and dates alone."""
+    still have several reviews."""
     base = parse_reviews(reviews).select(
         "review_id", "order_id", "review_score", "review_comment_title", "review_comment_message",
         "review_creation_date", "review_answer_timestamp", "has_comment")
-    dated = base.select("review_id", "order_id", "review_creation_date", "review_answer_timestamp")
-    return flag_multiple_reviews(latest_reviews(base), latest_reviews(dated))
+    return flag_multiple_reviews(latest_reviews(base))
 
 
 # Reference SQL (DuckDB) for each silver table, over the raw tables.

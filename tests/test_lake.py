@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 import tempfile
 
 import pytest
@@ -13,6 +14,7 @@ from mercato.operators.cleaning import column_medians
 from mercato.plans.lake import TABLES, Lake
 from mercato.plans.pipeline import StoppedEarly, refresh_changed, row_digests, run_medallion
 from mercato.plans.publish import CatalogWarehouse, JdbcWarehouse, ValidationFailed, load_warehouse
+from mercato.plans.reports import seller_customer_flows
 from mercato.plans.sellers import customer_value_by_first_channel, late_delivery_causes, seller_history_at_purchase
 from mercato.plans.takeover import read_silver_csv
 from mercato.schemas import BRONZE_TABLES, bronze_schema, silver_schema
@@ -100,6 +102,26 @@ def test_order_facts_are_joined_without_a_shuffle(spark, lake):
     assert "SortMergeJoin" in plan and "Exchange" not in plan
 
 
+def test_large_tables_move_once_for_each_key(spark, lake, odd):
+    """Without broadcasts, as for large tables: reviews move to their id and their order, lines to their product, seller and order,
+    and for the flows between states only sums of lines move, to their customer, and the customers."""
+    facts = [lake.gold(name) for name in ("fact_order_items", "dim_customers", "fact_orders")]
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        def moves(df):
+            return re.findall(r"Exchange hashpartitioning\(([a-z_]+)", df._jdf.queryExecution().executedPlan().toString())
+
+        reviews = lake.plan("silver", "reviews").repartition(lake.buckets, "order_id")
+        assert sorted(moves(reviews)) == ["order_id", "review_id"]
+        lines = lake.plan("gold", "fact_order_items").repartition(lake.buckets, "order_id")
+        assert sorted(moves(lines)) == ["order_id", "product_id", "product_id", "seller_id", "seller_id"]
+        flows = seller_customer_flows(*facts)
+        assert sorted(moves(flows)) == ["customer_id", "customer_id", "seller_state", "seller_state"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_a_stopped_run_goes_on_where_it_stopped(spark, raw):
     root = tempfile.mkdtemp(prefix="mercato-lake-", dir="/tmp")
     with pytest.raises(StoppedEarly):

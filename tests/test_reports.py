@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from mercato.operators import profiling as P
 from mercato.operators.relational import find_orphans
@@ -58,6 +59,22 @@ def test_line_reports(shop):
     assert rows(find_orphans(items, products, "product_id").select("order_id")) == {("o4",)}
 
 
+def test_flows_count_orders_once(spark, shop):
+    """Besides the shop: order o5 is listed for two customers of one state, and one of them is listed twice."""
+    orders, customers, items, _ = shop
+    twice = spark.createDataFrame([("o5", "c1", 3), ("o5", "c2", 6)], "o string, c string, days int")
+    bought = F.to_timestamp_ntz(F.lit("2018-01-01 00:00:00"))
+    orders = orders.select("order_id", "order_purchase_timestamp", "order_delivered_customer_date").union(
+        twice.select("o", bought, bought + F.expr("make_dt_interval(days)")))
+    customers = customers.select("customer_id", "customer_state").union(spark.sql("SELECT * FROM VALUES ('c1', 'BA'), ('c2', 'BA'), ('c2', 'BA')"))
+    state = F.when(F.col("seller_id") == "s1", "PR")
+    items = items.select("order_id", "customer_id", "freight_value", state.alias("seller_state")).union(
+        twice.select("o", "c", F.col("days").cast("decimal(10,2)"), F.lit("PR"))).union(
+        spark.sql("SELECT 'o6', NULL, cast(4 AS decimal(10,2)), NULL"))
+    assert rows(R.seller_customer_flows(items, customers, orders)) == {
+        ("PR", "SP", 3, 2, 1.0, 4.0), (None, "RJ", 1, 1, 5.0, 1.0), ("PR", "BA", 3, 1, 5.0, 4.5), (None, None, 1, 1, 4.0, None)}
+
+
 def test_profiles(spark):
     df = spark.createDataFrame([("são paulo", 1), ("São Paulo", 1), (None, 1), ("12", 2), ("12", None)], "city string, n int")
     assert rows(P.profile_columns(df, "t")) == {("t", "city", "string", 5, 1, 4), ("t", "n", "int", 5, 1, 4)}
